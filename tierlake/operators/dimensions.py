@@ -146,7 +146,8 @@ def scd2_merge(
     A key with no current row gets a current version; a current row whose
     attributes differ is closed at ``load_ts`` and a new version opened; keys
     absent from the source stay.  ``surrogate(df)`` gives the new versions'
-    surrogate key column from the source row and ``effective_from``.
+    surrogate key column from the source row, ``effective_from`` and ``_new``
+    (true for a key seen for the first time).
     """
     keys = list(keys)
     current = dim.filter("is_current").alias("d")
@@ -167,6 +168,7 @@ def scd2_merge(
         load_ts.alias("effective_from"),
         F.lit(None).cast("timestamp").alias("effective_to"),
         F.lit(True).alias("is_current"),
+        (~has_d).alias("_new"),
     )
     if surrogate_column:
         opened = opened.withColumn(surrogate_column, surrogate(opened) if surrogate else F.lit(None))

@@ -159,8 +159,8 @@ def location_dimension(spark: SparkSession, zones: DataFrame, load_ts: str = LOC
         ["location_id"],
         LOCATION_ATTRIBUTES,
         _ts(load_ts),
-        surrogate=lambda df: F.col("location_id") if existing is None else dims.version_key(
-            F.col("location_id"), F.col("effective_from")
+        surrogate=lambda df: F.when(F.col("_new"), F.col("location_id")).otherwise(
+            dims.version_key(F.col("location_id"), F.col("effective_from"))
         ),
         surrogate_column="location_key",
     ).select(*LOCATION_COLUMNS)
