@@ -107,9 +107,18 @@ def daily_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "daily")
     run_daily_loads(spark, data_dir, root)
     p = run_daily_loads(spark, data_dir, root)
-    cols = ["trip_date", "vendor_key", "payment_type_key", "rate_code_key", "daily_trips", "total_passengers",
-            "total_fare", "total_tips", "total_tolls", "gross_revenue"]
-    return spark.read.parquet(f"{p.root}/executive_mart").select(*cols)
+    return stored_mart(spark, p, "executive_mart")
+
+
+def stored_mart(spark: SparkSession, p: LoadPaths, name: str) -> DataFrame:
+    """A mart as stored; when no batch has loaded yet, the (empty) mart of
+    the empty fact."""
+    empty_fact = spark.read.parquet(p.pending).select(*wh.FACT_COLUMNS).limit(0)
+    cols = an.MART_BUILDERS[name](empty_fact).columns
+    path = f"{p.root}/{name}"
+    if _exists(spark, path):
+        return spark.read.parquet(path).select(*cols)
+    return an.MART_BUILDERS[name](empty_fact)
 
 
 def refresh_analytics_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +131,9 @@ def refresh_analytics_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     an.publish_views(spark, wh.Warehouse(root, p.fact, wh.Dimensions(*[
         spark.read.parquet(f"{p.dims}/{n}") for n in (
             "dim_date", "dim_vendor", "dim_payment_type", "dim_rate_code", "dim_location", "dim_customer")])))
-    ex = spark.read.parquet(f"{root}/executive_mart").groupBy("trip_date").agg(
+    ex = stored_mart(spark, p, "executive_mart").groupBy("trip_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("executive_rows"))
-    geo = spark.read.parquet(f"{root}/geographic_mart").groupBy("trip_date").agg(
+    geo = stored_mart(spark, p, "geographic_mart").groupBy("trip_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("geographic_rows"))
     facts = fact.groupBy("trip_date").agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
                                           F.sum("total_amount").alias("gross_revenue"))
