@@ -387,14 +387,23 @@ def batch_scores(feed: DataFrame) -> DataFrame:
     return quality_score(per_day, TRIP_RULES, group_by=[BATCH]).select(BATCH, "overall_score")
 
 
-def batch_fact_rows(feed: DataFrame, manifests: DataFrame, d: Dimensions, scores: DataFrame | None = None) -> DataFrame:
-    """Fact rows of every landing-date batch, each refined on its own rows,
-    with ``landing_date`` kept as the batch order."""
+def batch_silver(feed: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Silver rows of every landing-date batch, each refined on its own rows."""
     ok = successful_feed(feed, manifests).withColumn(BATCH, landing_date())
-    silver = refine(ok, batch_keys=[BATCH])
+    return refine(ok, batch_keys=[BATCH])
+
+
+def batch_fact_rows(feed: DataFrame, manifests: DataFrame, d: Dimensions, scores: DataFrame | None = None,
+                    silver: DataFrame | None = None) -> DataFrame:
+    """Fact rows of every landing-date batch, with ``landing_date`` kept as
+    the batch order."""
+    ok = successful_feed(feed, manifests).withColumn(BATCH, landing_date())
+    if silver is None:
+        silver = refine(ok, batch_keys=[BATCH])
     loaded_at = ok.groupBy(BATCH).agg(F.max("ingested_at").alias("_load_ts"))
     if scores is None:
         scores = batch_scores(feed)
+    # One row per landing date on both sides: bounded by the calendar.
     silver = silver.join(F.broadcast(loaded_at), BATCH, "left").join(F.broadcast(scores), BATCH, "left")
     lineage = {
         "load_timestamp": F.col("_load_ts"),
@@ -430,9 +439,15 @@ def load_audit(feed: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Store the fact by ``trip_date``, replacing only the dates present."""
+    """Store the fact by ``trip_date``, replacing only the dates present.
+
+    Rows are range-partitioned on (trip_date, trip_key): each writer task
+    holds a contiguous run of days, so the file count stays near the task
+    count plus the day count, and a large day is split over several tasks.
+    """
+    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        fact.sortWithinPartitions("trip_date")
+        fact.repartitionByRange(n, "trip_date", "trip_key").sortWithinPartitions("trip_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trip_date")
@@ -472,9 +487,10 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     root = run_folder(spark, "warehouse")
     feed = read_table(spark, data_dir, "trip_feed")
     manifests = read_table(spark, data_dir, "feed_manifests")
-    silver_all = refine(successful_feed(feed, manifests).withColumn(BATCH, landing_date()), batch_keys=[BATCH])
+    batch_silver(feed, manifests).write.mode("overwrite").parquet(f"{root}/silver_batches")
+    silver_all = spark.read.parquet(f"{root}/silver_batches")
     d = store_dimensions(spark, build_dimensions(spark, data_dir, silver_all), root)
-    batches = batch_fact_rows(feed, manifests, d)
+    batches = batch_fact_rows(feed, manifests, d, silver=silver_all)
     fact_path = f"{root}/fact_taxi_trips"
     write_fact(merged_fact(batches), fact_path)
     return Warehouse(root, fact_path, d)

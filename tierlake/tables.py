@@ -34,7 +34,18 @@ def utc_timestamps(df: DataFrame) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
+def balance_splits(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer input
+    splits than there are cores (a file written as one row group is read by
+    one task).  A large table already has many splits and is left as it is,
+    so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, ``<data_dir>/<name>.parquet``, with UTC timestamps."""
     configure(spark)
-    return utc_timestamps(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    return balance_splits(utc_timestamps(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")))
