@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierlake.llm.anchors import by_anchor, covered_items, join_repeats, window_runs
 from tierlake.llm.tokens import Words, ragged, text_slices
@@ -139,7 +140,8 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
                 kept = pa.StringArray.from_buffers(end - row, pa.py_buffer(limits), pa.py_buffer(np.ascontiguousarray(out)))
                 yield pa.RecordBatch.from_arrays([*(batch.column(k)[row:end] for k in ("doc_id", "text", "rest")), kept, pa.array(n_words), pa.array(n_words - left)], ["doc_id", "text", "rest", "kept", "n_words", "n_removed"])
 
-    schema = joined.select("doc_id", "text", "rest").schema.add("kept", "string").add("n_words", "long").add("n_removed", "long")
+    added = [T.StructField("kept", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
+    schema = T.StructType([*joined.select("doc_id", "text", "rest").schema.fields, *added])
     named = {id_column: F.col("doc_id"), text_column: F.col("text")}
     whole = F.struct(*(named.get(c, F.col(f"rest.`{c}`")).alias(c) for c in documents.columns))
     return joined.select("doc_id", "text", "rest", "repeats").mapInArrow(cut, schema).select(whole.alias("document"), "kept", "n_words", "n_removed")
