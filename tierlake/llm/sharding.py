@@ -49,15 +49,18 @@ def edit_map(sizes: dict[int, int], shards: int, old: dict[int, int] | None = No
 
 
 def write_map(spark, folder: str, sizes: dict[int, int], shards: int) -> DataFrame:
-    """Adds the next version of the map in ``folder`` and returns it.
+    """The version of the map in ``folder`` that fits the sizes; added if it is new.
 
     The first version is made from nothing, each later one by editing the last."""
-    old, version = {}, 0
+    old, version, every = {}, 0, spark.createDataFrame([], MAP_SCHEMA)
     if path_exists(spark, folder):
         every = spark.read.schema(MAP_SCHEMA).parquet(folder)
         version = every.agg(F.max("version")).first()[0] or 0
         old = {r.virtual_slot: r.shard for r in every.where(F.col("version") == version).collect()}
-    rows = [(version + 1, slot, shard, sizes[slot]) for slot, shard in edit_map(sizes, shards, old).items()]
+    new = edit_map(sizes, shards, old)
+    if new == old:
+        return every.where(F.col("version") == version)
+    rows = [(version + 1, slot, shard, sizes[slot]) for slot, shard in new.items()]
     spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
     return spark.read.schema(MAP_SCHEMA).parquet(folder).where(F.col("version") == version + 1)
 
