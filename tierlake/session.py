@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tierlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lake_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder where jobs over one data folder keep ``name`` from run to run."""
+    lake = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/tierlake/lakes/{lake}/{name}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever store the path names."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
