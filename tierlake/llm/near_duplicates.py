@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 #: Bands times rows is the signature's length.  At a similarity of 0.8 all bands
 #: differ for 3 pairs in a million.
 BANDS, ROWS = 24, 4
+#: Members of a finer bucket that all others are compared with in a round.
+CENTRES = 12
 
 _U = np.uint64
 _STEP, _LEVEL = _U(0x9E3779B97F4A7C15), _U(0xD1B54A32D192ED03)
@@ -130,6 +132,25 @@ def _compare(similarity: float):
     return task
 
 
+def _next_pairs(crowded: DataFrame, links: DataFrame, classes: DataFrame, step: int) -> DataFrame:
+    """Pairs across classes from finer buckets, whose members share two bands that lie
+    ``step`` apart: each member with the one that has most links so far, and with
+    others drawn anew."""
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    known = degree.join(classes.withColumnRenamed("id", "node"), "node")
+    both = F.transform("bands", lambda value, i: F.xxhash64(value, F.get("bands", (i + step) % F.size("bands"))))
+    members = crowded.join(known, "node", "left").select("node", F.posexplode(both).alias("band", "value"), F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    who = F.struct("node", "component")
+    draws = [F.xxhash64("node", "band", F.lit(step), F.lit(i)) for i in range(CENTRES)]
+    centres = (
+        members.groupBy("band", "value")
+        .agg(F.array(F.max_by(who, F.struct("n_links", draws[0])), *(F.min_by(who, draw) for draw in draws[1:])).alias("centres"), (F.min("component") < F.max("component")).alias("mixed"))
+        .where("mixed")
+    )
+    apart = members.join(centres, ["band", "value"]).select("node", "component", F.explode("centres").alias("centre")).where("component <> centre.component")
+    return apart.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+
+
 def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id, n_links) for every distinct id: documents of one class are
     linked by pairs whose bags of five-word shingles have a weighted Jaccard
@@ -138,9 +159,9 @@ def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     n_links counts the document's links to texts with other words.  Documents with
     equal words are one node and stand for their first.  Texts without words, and
     rows without an id, are classes of their own.  In a band's bucket, members are
-    compared with two of them: the first in the corpus and one drawn for the band.
-    This grows with the bucket, not with its square; members of a class meet others
-    in other bands."""
+    compared with two of them, which grows with the bucket and not with its square.
+    Members of buckets of more than three meet again in finer buckets, round by round,
+    until a round finds no more links between classes."""
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")).where("doc_id is not null")
     folder = run_folder(spark, "near-duplicates")
@@ -150,18 +171,29 @@ def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     first = worded.groupBy("same", "same_too").agg(F.min("doc_id").alias("node"))
     nodes = first.join(worded.select(F.col("doc_id").alias("node"), "bands"), "node").dropDuplicates(["node"])
     members = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    centres = members.groupBy("band", "value").agg(F.min("node").alias("one"), F.min_by("node", F.xxhash64("node", "band")).alias("two"), F.count("*").alias("n")).where("n > 1")
-    near = members.join(centres, ["band", "value"]).select("node", F.explode(F.array_distinct(F.array("one", "two"))).alias("centre")).where("node <> centre")
-    near.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    some = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
-    some.write.parquet(f"{folder}/texts")
-    some = spark.read.parquet(f"{folder}/texts")
-    side = lambda name: some.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_compare(similarity), "a long, b long").distinct().write.parquet(f"{folder}/links")
-    links = spark.read.schema("a long, b long").parquet(f"{folder}/links")
-    classes = connected_components(links)
+    sizes = members.groupBy("band", "value").agg(F.min("node").alias("one"), F.min_by("node", F.xxhash64("node", "band")).alias("two"), F.count("*").alias("n")).where("n > 1")
+    near = members.join(sizes, ["band", "value"])
+    near.write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
+    centred = near.select("node", F.explode(F.array("one", "two")).alias("centre")).where("node <> centre")
+    centred.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct().write.parquet(f"{folder}/pairs/0")
+    wanted = near.select(F.col("node").alias("doc_id")).distinct()
+    texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi").write.parquet(f"{folder}/texts")
+    wanted_texts = spark.read.parquet(f"{folder}/texts")
+    side = lambda name: wanted_texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    read = lambda kind, rounds: spark.read.schema("a long, b long").parquet(*(f"{folder}/{kind}/{i}" for i in range(rounds)))
+    nodes.join(near.where("n > 3").select("node").distinct(), "node", "left_semi").write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")
+    rounds = 0
+    while True:
+        pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs/{rounds}")
+        pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_compare(similarity), "a long, b long").distinct().write.parquet(f"{folder}/links/{rounds}")
+        rounds += 1
+        links = read("links", rounds)
+        if rounds > 1 and spark.read.schema("a long, b long").parquet(f"{folder}/links/{rounds - 1}").isEmpty():
+            break
+        classes = connected_components(links)
+        _next_pairs(crowded, links, classes, rounds).join(read("pairs", rounds), ["a", "b"], "left_anti").write.parquet(f"{folder}/pairs/{rounds}")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     by_node = first.join(classes.withColumnRenamed("id", "node"), "node", "left").join(degree, "node", "left")
     found = signed.select("doc_id", "n_words", "same", "same_too").distinct().join(by_node, ["same", "same_too"], "left")
