@@ -28,6 +28,8 @@ THRESHOLD = 0.5
 #: that the document needs.
 OVERLAP, PART_OVERLAP = 0.8, 0.5
 SHINGLE, BLOCK = 5, 8
+#: Share of the threshold that is left to common terms; any value finds the same items.
+SLACK = 0.6
 #: Items in one index, and the longest item; more items make more indexes.
 ITEMS, ITEM_CHARACTERS = 20_000, 100_000
 K1, B = 1.2, 0.75
@@ -69,18 +71,20 @@ class ItemIndex:
         self.terms, self.first = np.unique(term, return_index=True)
         self.first = np.append(self.first, len(term))
         best = np.maximum.reduceat(self.score, self.first[:-1]) if n_items else np.zeros(0)
-        # the weakest terms that can't reach half the threshold together need no search
-        weak = np.argsort(best, kind="stable")
-        weak = weak[np.cumsum(best[weak]) < THRESHOLD / 2]
+        # the commonest terms, as many as can't reach SLACK of the threshold together,
+        # propose nothing
+        weak = np.argsort(best / np.diff(self.first), kind="stable")
+        weak = weak[np.cumsum(best[weak]) < THRESHOLD * SLACK]
         self.strong = np.ones(len(best), bool)
         self.strong[weak] = False
         self.slack = best[weak].sum()
         self.best = best
         # each term's largest score within a block of items
-        block = np.repeat(np.arange(len(best)), np.diff(self.first)) * (n_items // BLOCK + 1) + self.item // BLOCK
+        self.blocks = n_items // BLOCK + 1
+        block = np.repeat(np.arange(len(best)), np.diff(self.first)) * self.blocks + self.item // BLOCK
         keys, starts = np.unique(block, return_index=True)
-        self.block, self.block_score = keys % (n_items // BLOCK + 1), np.maximum.reduceat(self.score, starts) if n_items else np.zeros(0)
-        self.block_first = np.searchsorted(keys, np.arange(len(best) + 1) * (n_items // BLOCK + 1))
+        self.block, self.block_score = keys % self.blocks, np.maximum.reduceat(self.score, starts) if n_items else np.zeros(0)
+        self.block_first = np.searchsorted(keys, np.arange(len(best) + 1) * self.blocks)
         self.gram, self.gram_item, self.gram_answer = (np.concatenate(x) for x in zip(*shingles, strict=True)) if shingles else (np.zeros(0, _U),) * 3
         unique = np.unique(mix(self.gram ^ mix(self.gram_item.astype(_U))), return_index=True)[1]
         order = unique[np.argsort(self.gram[unique], kind="stable")]
@@ -89,19 +93,6 @@ class ItemIndex:
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(self.terms & _U((1 << 20) - 1)).astype(np.int64)] = True
 
-    def _sums(self, passage: np.ndarray, term: np.ndarray, first: np.ndarray, target: np.ndarray, score: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Adds up the postings of each passage's terms by target (a block or an item)."""
-        counts = first[term + 1] - first[term]
-        at = ragged(first[term], counts)
-        keys = np.repeat(passage, counts) << 32 | target[at]
-        score = score[at]
-        if wanted is not None:
-            inside = np.isin(np.repeat(passage, counts) << 32 | target[at] // BLOCK, wanted)
-            keys, score = keys[inside], score[inside]
-        keys, own = np.unique(keys, return_inverse=True)
-        total = np.bincount(own, score, minlength=len(keys))
-        return keys, keys >> 32, total
-
     def candidates(self, hashes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(passage, item) for all items whose score in a passage reaches the threshold.
 
@@ -118,14 +109,20 @@ class ItemIndex:
         alive = bound + self.slack >= THRESHOLD
         pick = lambda use: np.unique(np.concatenate([(place[use] - back)[ok] << 32 | term[use][ok] for back in (0, 1) for ok in [(place[use] >= back) & alive[place[use] - back]]]))
         keys = pick(strong)
-        blocks, _, total = self._sums(keys >> 32, keys & 0xFFFFFFFF, self.block_first, self.block, self.block_score)
-        blocks = blocks[total + self.slack >= THRESHOLD]
-        alive = np.zeros_like(alive)
-        alive[blocks >> 32] = True
+        passage, term_of = keys >> 32, keys & 0xFFFFFFFF
+        counts = self.block_first[term_of + 1] - self.block_first[term_of]
+        at = ragged(self.block_first[term_of], counts)
+        total = np.bincount(np.repeat(passage, counts) * self.blocks + self.block[at], self.block_score[at], minlength=len(alive) * self.blocks)
+        open_ = total + self.slack >= THRESHOLD
+        alive = open_.reshape(-1, self.blocks).any(axis=1)
         keys = pick(np.ones(len(term), bool))
-        found, passage, total = self._sums(keys >> 32, keys & 0xFFFFFFFF, self.first, self.item, self.score, blocks)
-        good = total >= THRESHOLD
-        return passage[good], (found & 0xFFFFFFFF)[good]
+        passage, term_of = keys >> 32, keys & 0xFFFFFFFF
+        counts = self.first[term_of + 1] - self.first[term_of]
+        at, passage = ragged(self.first[term_of], counts), np.repeat(passage, counts)
+        inside = open_[passage * self.blocks + self.item[at] // BLOCK]
+        found, own = np.unique(passage[inside] << 32 | self.item[at[inside]], return_inverse=True)
+        good = np.bincount(own, self.score[at[inside]], minlength=len(found)) >= THRESHOLD
+        return found[good] >> 32, found[good] & 0xFFFFFFFF
 
     def contained(self, text: np.ndarray, item: np.ndarray, words: Words) -> np.ndarray:
         """Whether each text has enough of the item's shingles."""
