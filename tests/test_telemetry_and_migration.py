@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.plans import migration, telemetry
@@ -83,21 +84,63 @@ def test_convert_types_and_compatibility(spark):
     assert r.score == 96.0 and r.effort_hours == 3.5
 
 
-def test_chunked_copy_resumes_without_loss_or_repeats(spark, tmp_path_factory):
+def test_chunked_copy_resumes_without_loss_or_repeats(spark, monkeypatch):
     from tierlake.operators import reconcile as rc
     from tierlake.session import run_folder
 
     src = spark.createDataFrame([(i, f"n{i}") for i in list(range(1, 120)) + [500, 9000]], "id bigint, name string")
-    root = run_folder(spark, "copy-test")
-    first = migration.copy_in_chunks(spark, src, f"{root}/t", f"{root}/l", size=50, max_chunks=1)
-    assert first.count() == 1
-    final = migration.copy_in_chunks(spark, src, f"{root}/t", f"{root}/l", size=50)
+    root, verify, waves = run_folder(spark, "copy-test"), rc.verify_chunks, []
+
+    def stop_in_second_wave(*ledgers):
+        waves.append(1)
+        if len(waves) == 2:
+            raise KeyboardInterrupt
+        return verify(*ledgers)
+
+    monkeypatch.setattr(rc, "verify_chunks", stop_in_second_wave)
+    with pytest.raises(KeyboardInterrupt):
+        migration.copy_in_chunks(spark, src, f"{root}/t", f"{root}/l", size=50, wave_chunks=2)
+    assert {r.chunk_no for r in spark.read.parquet(f"{root}/l").collect()} == {0, 1}
+    final = migration.copy_in_chunks(spark, src, f"{root}/t", f"{root}/l", size=50, wave_chunks=2)
+    assert len(waves) == 5  # of four waves the finished one isn't copied again
     expected = rc.chunk_ledger(src, size=50)
     assert sorted(map(tuple, final.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     copied = spark.read.parquet(f"{root}/t").select("id", "name")
     assert copied.count() == src.count() and copied.exceptAll(src).count() == 0
 
 
+def test_budget_alert_lasts_a_day(spark):
+    hours = [(T0 + dt.timedelta(hours=h), "daily_spend_usd", 1e9, None) for h in (0, 12, 30)]
+    found = telemetry.sustained_alerts(_points(spark, hours), telemetry.alert_rules(spark)).collect()
+    assert [(r.samples, r.fired) for r in found] == [(3, True)]
+
+
+def test_usage_without_an_account_is_skipped(spark):
+    label = [("account", "a1")]
+    rows = [(T0, "storage_gb", 10.0, None, label, "h", T0), (T0, "storage_gb", 99.0, None, [], "h", T0)]
+    points = spark.createDataFrame(rows, "ts timestamp, metric_name string, value double, value_text string, "
+                                   "labels array<struct<key:string,value:string>>, source_host string, received_at timestamp")
+    assert [(r.account, r.storage_gb) for r in telemetry.cost_rollup(points).collect()] == [("a1", 10.0)]
+
+
+RUNS = "run_id string, pipeline_name string, job_type string, started_at timestamp, ended_at timestamp, status string, rows_read long"
+
+
+def test_runs_on_the_hour_and_runs_of_no_time(spark):
+    runs = spark.createDataFrame([("r", "refine_trips", "pipeline", T0, T0, "SUCCESS", 5)], RUNS)
+    [burn] = telemetry.rolling_slo_burn(runs).collect()
+    assert burn.attainment_7d == 100.0 and burn.alert is None
+    checks = {r.measure: (r.value, r.passed) for r in telemetry.run_target_checks(runs).collect()}
+    assert checks == {"etl_throughput": (None, False), "spark_job_time": (0.0, True)}
+
+
+def test_recovery_time_is_to_the_next_success(spark):
+    at = lambda m: T0 + dt.timedelta(minutes=m)
+    rows = [("p", 0, "FAILED"), ("p", 10, "FAILED"), ("p", 30, "SUCCESS"), ("p", 90, "SUCCESS"), ("p", 95, "FAILED")]
+    runs = spark.createDataFrame([(str(m), p, "pipeline", at(m - 1), at(m), s, 1) for p, m, s in rows], RUNS)
+    assert telemetry.slo_report(runs).first().mttr_min == 25.0
+
+
 def test_cutover_needs_tables(spark):
     v = spark.createDataFrame([], "passed boolean")
     lag = spark.createDataFrame([(1.0,)], "lag_seconds double")

@@ -111,7 +111,7 @@ def insert_missing(dim: DataFrame, members: DataFrame, key: str) -> tuple[DataFr
 
 def scd1_merge(dim: DataFrame, source: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """Type 1: matched keys take the source's attributes in place, new keys are
-    inserted, keys absent from the source stay as they are."""
+    inserted as current, keys absent from the source stay as they are."""
     keys = list(keys)
     s = source.select(*keys, *attributes).alias("s")
     d = dim.alias("d")
@@ -120,7 +120,9 @@ def scd1_merge(dim: DataFrame, source: DataFrame, keys: Sequence[str], attribute
     in_source = F.col(f"s.{keys[0]}").isNotNull()
     out = []
     for c in dim.columns:
-        if c in keys or c in attributes:
+        if c == "is_current":
+            out.append(F.coalesce(F.col(f"d.{c}"), F.lit(True)).alias(c))
+        elif c in keys or c in attributes:
             out.append(F.when(in_source, F.col(f"s.{c}")).otherwise(F.col(f"d.{c}")).alias(c))
         else:
             out.append(F.col(f"d.{c}").alias(c))

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.session import run_folder
+from tierlake.session import path_exists, run_folder
 
-SEQ = "_seq"
+SEQ, LAST_SEQ = "_seq", "_last_seq"
 
 
 class DuplicateKeyError(ValueError):
@@ -42,20 +42,24 @@ def replay_upserts(
     update_columns: Sequence[str],
     *,
     target: DataFrame | None = None,
+    target_order: Column | None = None,
     null_keys_never_match: bool = False,
 ) -> DataFrame:
     """Final table after upserting ``batches`` in ``order`` into ``target``.
 
     A new key inserts.  A key that matches keeps its first values for every
     column not in ``update_columns`` and takes the newest batch's values for
-    those in it.  Nothing is deleted.  With ``null_keys_never_match`` a key
+    those in it.  ``target_order`` tells which batch a stored row was last updated
+    by, so that an older batch merged again changes nothing.  Nothing is deleted.  With ``null_keys_never_match`` a key
     holding a NULL never matches, so every such row is inserted as it comes.
     """
     keys = list(keys)
     columns = [c for c in batches.columns if c != order]
-    rows = batches.select(*columns, F.col(order).alias(SEQ))
+    rows = batches.select(*columns, F.col(order).alias(SEQ), F.col(order).alias(LAST_SEQ))
     if target is not None:
-        rows = target.select(*columns, F.lit(None).cast(rows.schema[SEQ].dataType).alias(SEQ)).unionByName(rows)
+        kind = rows.schema[SEQ].dataType
+        last = F.lit(None) if target_order is None else target_order
+        rows = target.select(*columns, F.lit(None).cast(kind).alias(SEQ), last.cast(kind).alias(LAST_SEQ)).unionByName(rows)
     passthrough = None
     if null_keys_never_match:
         has_null = F.lit(False)
@@ -69,7 +73,7 @@ def replay_upserts(
     if first_cols:
         aggs.append(F.min(F.struct(F.col(SEQ), *[F.col(c) for c in first_cols])).alias("_first"))
     if upd_cols:
-        aggs.append(F.max(F.struct(F.col(SEQ), *[F.col(c) for c in upd_cols])).alias("_last"))
+        aggs.append(F.max(F.struct(F.col(LAST_SEQ), *[F.col(c) for c in upd_cols])).alias("_last"))
     merged = rows.groupBy(*keys).agg(*aggs)
     out = merged.select(
         *[
@@ -91,7 +95,7 @@ def upsert_partitions(
     update_columns: Sequence[str],
     partition_column: str,
     *,
-    table_exists: bool = True,
+    target_order: Column | None = None,
     sort_columns: Sequence[str] = (),
 ) -> list:
     """Upsert ``batches`` into the stored table, rewriting only the partitions
@@ -108,16 +112,16 @@ def upsert_partitions(
     if not touched:
         return []
     target = None
-    if table_exists:
+    if path_exists(spark, table_path):
         target = spark.read.parquet(table_path).filter(F.col(partition_column).isin(touched))
         target = target.select(*[c for c in batches.columns if c != order])
-    merged = replay_upserts(batches, keys, order, update_columns, target=target)
+    merged = replay_upserts(batches, keys, order, update_columns, target=target, target_order=target_order)
     stage = run_folder(spark, "merge-stage")
     merged.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     writer_input = staged.sortWithinPartitions(partition_column, *sort_columns)
     (
-        writer_input.write.mode("overwrite" if table_exists else "overwrite")
+        writer_input.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(table_path)

@@ -70,6 +70,8 @@ class Rule:
             actual = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields).get(self.column)
             ok = actual is not None and actual.lower() == (self.expected_type or "").lower()
             return F.lit(not ok)
+        if self.kind == "expression" and c is None:  # a rule on whole rows has no column of its own
+            return F.coalesce(~F.expr(self.expression or "true"), F.lit(False))
         if c is None:
             return F.lit(True)
         if self.kind == "not_null":
@@ -476,7 +478,7 @@ def failed_row_samples(df: DataFrame, rules: Sequence[Rule], k: int = 3, *, null
     from pyspark.sql import Window
 
     tagged = tag_failures(df, rules, null_fails=null_fails)
-    row_json = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+    row_json = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
     pairs = tagged.select(F.explode("_failed_rules").alias("rule_name"), row_json.alias("row_json"))
     pairs = pairs.withColumn("_h", F.xxhash64("row_json"))
     counts = pairs.groupBy("rule_name").agg(F.count(F.lit(1)).alias("failures"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions import r2
-from tierlake.plans.warehouse import Warehouse, build_warehouse
+from tierlake.plans.warehouse import Warehouse, open_warehouse
+from tierlake.session import run_folder
 
 D2 = T.DecimalType(38, 2)
 D9 = T.DecimalType(38, 9)
@@ -258,7 +259,7 @@ def publish_views(spark: SparkSession, wh: Warehouse) -> list[str]:
 
 
 def _star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
-    wh = build_warehouse(spark, data_dir)
+    wh = open_warehouse(spark, data_dir)
     return wh.fact(spark), wh
 
 
@@ -303,7 +304,7 @@ def passenger_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_mart(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
-    path = f"{wh.root}/{name}"
+    path = run_folder(spark, name)
     store_mart(MART_BUILDERS[name](wh.fact(spark)), path, MART_SORT[name])
     mart = spark.read.parquet(path)
     cols = MART_BUILDERS[name](wh.fact(spark)).columns

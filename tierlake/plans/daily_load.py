@@ -4,8 +4,9 @@ land -> refine (silver) -> quality suite -> quarantine -> gate per landing
 date -> merge passing batches into the fact (touched partitions only) ->
 refresh the marts for touched dates -> load audit.
 
-The load audit doubles as the ledger of loaded batches: a batch already in
-it is not merged again, so a rerun with the same input changes no table.
+Merging is repeatable: every passing batch is merged on each run, in landing
+order, so rows that land later on a known date are loaded too, and a rerun with
+the same input changes no table.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from tierlake.plans import analytics as an
 from tierlake.plans import warehouse as wh
 from tierlake.plans.quality_runs import EXECUTION_ID, QUARANTINED_AT, write_split
 from tierlake.plans.trips import landing_date, refine, successful_feed, write_silver
-from tierlake.session import configure, run_folder
-from tierlake.sources.landing import land_feed
+from tierlake.session import configure, path_exists, run_folder
+from tierlake.sources.landing import land_feed, require_landed
 from tierlake.tables import read_table
 
 GATE_THRESHOLD = 70.0
@@ -36,14 +37,6 @@ class LoadPaths:
         return f"{self.root}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # absent folder: nothing stored yet
-        return False
-
-
 def refresh_marts(spark: SparkSession, fact_path: str, root: str, dates: list) -> None:
     """Recompute the executive and geographic marts for the given trip dates
     only, reading just those fact partitions."""
@@ -62,7 +55,7 @@ def run_daily_loads(spark: SparkSession, data_dir: str, root: str, threshold: fl
     feed = read_table(spark, data_dir, "trip_feed")
     manifests = read_table(spark, data_dir, "feed_manifests")
 
-    land_feed(feed, p.landing)
+    require_landed(land_feed(feed, p.landing))
     landed = spark.read.parquet(f"{p.landing}/rows").select(*feed.columns)
     ok = successful_feed(landed, manifests)
     write_silver(refine(ok), p.silver)
@@ -76,28 +69,23 @@ def run_daily_loads(spark: SparkSession, data_dir: str, root: str, threshold: fl
     scores.withColumn("loaded", F.col("overall_score") >= threshold).write.mode("overwrite").parquet(p.gate)
     gate = spark.read.parquet(p.gate)
 
-    if not _exists(spark, p.dims):
-        silver_b = refine(ok.withColumn(wh.BATCH, landing_date()), batch_keys=[wh.BATCH])
-        wh.store_dimensions(spark, wh.build_dimensions(spark, data_dir, silver_b), p.dims)
+    silver_b = refine(ok.withColumn(wh.BATCH, landing_date()), batch_keys=[wh.BATCH])
+    wh.store_dimensions(spark, wh.build_dimensions(spark, data_dir, silver_b), p.dims)
     d = wh.Dimensions(*[spark.read.parquet(f"{p.dims}/{n}") for n in (
         "dim_date", "dim_vendor", "dim_payment_type", "dim_rate_code", "dim_location", "dim_customer")])
 
-    done = spark.read.parquet(p.load_audit).select("batch_id") if _exists(spark, p.load_audit) else None
     passing = gate.filter("loaded").select(wh.BATCH)
-    if done is not None:
-        passing = passing.join(done, F.date_format(wh.BATCH, "yyyyMMdd") == F.col("batch_id"), "left_anti")
     batches = wh.batch_fact_rows(landed, manifests, d, scores).join(passing, wh.BATCH, "left_semi")
     batches.write.mode("overwrite").parquet(p.pending)
     pending = spark.read.parquet(p.pending)
 
-    fact_exists = _exists(spark, p.fact)
     touched = upsert_partitions(spark, p.fact, pending, wh.FACT_KEY, wh.BATCH, wh.FACT_UPDATE_COLUMNS,
-                                "trip_date", table_exists=fact_exists)
+                                "trip_date", target_order=F.to_date("batch_id", "yyyyMMdd"))
     refresh_marts(spark, p.fact, root, touched)
 
     if touched:
         audit = wh.load_audit(landed.join(passing, landing_date() == F.col(wh.BATCH), "left_semi"), pending)
-        audit.write.mode("append").parquet(p.load_audit)
+        audit.write.mode("overwrite").parquet(p.load_audit)
     return p
 
 
@@ -116,7 +104,7 @@ def stored_mart(spark: SparkSession, p: LoadPaths, name: str) -> DataFrame:
     empty_fact = spark.read.parquet(p.pending).select(*wh.FACT_COLUMNS).limit(0)
     cols = an.MART_BUILDERS[name](empty_fact).columns
     path = f"{p.root}/{name}"
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path).select(*cols)
     return an.MART_BUILDERS[name](empty_fact)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.operators import reconcile as rc
-from tierlake.session import configure, run_folder
+from tierlake.session import configure, input_version, lake_folder, path_exists, run_folder
 from tierlake.tables import read_table
 
 # --------------------------------------------------------------------------- catalog
@@ -124,55 +124,43 @@ def apply_table_mapping(
 # --------------------------------------------------------------------------- chunked copy
 
 
-def copy_in_chunks(
-    spark: SparkSession,
-    source: DataFrame,
-    target_path: str,
-    ledger_path: str,
-    *,
-    key: str = "id",
-    size: int = rc.CHUNK_SIZE,
-    max_chunks: int | None = None,
-) -> DataFrame:
-    """Copy ``source`` into ``target_path`` chunk by chunk, resumable.
-
-    Chunks not yet in the ledger are written in one parallel wave (each chunk
-    its own partition, replaced on a rewrite, so a stop mid-wave never
-    duplicates rows), read back, verified against the source checksums and
-    only then recorded in the ledger.  ``max_chunks`` bounds one wave.
-    Returns the ledger.
-    """
-    expected = rc.chunk_ledger(source, key, size)
-    done = _read_or_none(spark, ledger_path)
-    pending = expected if done is None else expected.join(done.select("chunk_no"), "chunk_no", "left_anti")
-    if max_chunks is not None:
-        pending = pending.orderBy("chunk_no").limit(max_chunks)
-    pending = pending.cache()
-    try:
-        if pending.limit(1).count():
-            origin = source.agg(F.min(key)).first()[0]
-            rows = source.withColumn("chunk_no", F.floor((F.col(key) - F.lit(origin)) / size).cast("bigint"))
-            rows = rows.join(F.broadcast(pending.select("chunk_no")) if max_chunks else pending.select("chunk_no"),
-                             "chunk_no", "left_semi")
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("chunk_no").parquet(target_path))
-            copied = spark.read.parquet(target_path).join(pending.select("chunk_no"), "chunk_no", "left_semi")
-            got = rc.chunk_ledger(copied.drop("chunk_no"), key, size, origin=origin)
-            check = rc.verify_chunks(pending, got).filter(F.col("source_rows") > 0)
-            bad = check.filter(~F.col("verified")).select("chunk_no").limit(1).collect()
-            if bad:
-                raise RuntimeError(f"chunk {bad[0][0]} failed verification; not recorded")
-            pending.write.mode("append").parquet(ledger_path)
-    finally:
-        pending.unpersist()
-    return spark.read.parquet(ledger_path)
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # an absent ledger means nothing is done yet
-        return None
+#: Chunks written and verified together.
+WAVE_CHUNKS = 1000
+
+
+def copy_in_chunks(spark: SparkSession, source: DataFrame, target_path: str, ledger_path: str, *, key: str = "id",
+                   size: int = rc.CHUNK_SIZE, wave_chunks: int = WAVE_CHUNKS) -> DataFrame:
+    """Copy ``source`` into ``target_path`` chunk by chunk; returns the ledger.
+
+    Chunks are copied in waves.  A wave replaces its own folder, is read back and
+    compared with the source's checksums; its verified chunks are then recorded.  A
+    copy that stopped goes on with the first wave that isn't recorded in full.  A
+    chunk that differs stops the copy after the wave's other chunks are recorded."""
+    expected_path = run_folder(spark, "chunk-sums")
+    rc.chunk_ledger(source, key, size).write.parquet(expected_path)
+    expected = spark.read.parquet(expected_path)
+    wave = F.floor(F.col("chunk_no") / wave_chunks).cast("bigint")
+    pending = expected
+    if path_exists(spark, ledger_path):
+        pending = expected.join(spark.read.parquet(ledger_path).select("chunk_no"), "chunk_no", "left_anti")
+    origin = source.agg(F.min(key)).first()[0]
+    numbered = source.withColumn("chunk_no", F.floor((F.col(key) - F.lit(origin)) / size).cast("bigint"))
+    # one number per wave; waves are few whatever the table's size
+    for number in [r[0] for r in pending.select(wave).distinct().orderBy(1).collect()]:
+        first, end = number * wave_chunks, (number + 1) * wave_chunks
+        inside = (F.col("chunk_no") >= first) & (F.col("chunk_no") < end)
+        path = f"{target_path}/wave={number}"
+        numbered.filter(inside).drop("chunk_no").write.mode("overwrite").parquet(path)
+        sums = expected.filter(inside)
+        check = rc.verify_chunks(sums, rc.chunk_ledger(spark.read.parquet(path), key, size, origin=origin)).filter("source_rows > 0")
+        good = sums.join(check.filter("verified").select("chunk_no"), "chunk_no", "left_semi")
+        if path_exists(spark, ledger_path):
+            good = good.join(spark.read.parquet(ledger_path).select("chunk_no"), "chunk_no", "left_anti")
+        good.select(*expected.columns).write.mode("append").parquet(ledger_path)
+        bad = check.filter(~F.col("verified")).select("chunk_no").first()
+        if bad:
+            raise RuntimeError(f"chunk {bad[0]} failed verification; not recorded")
+    return spark.read.schema(expected.schema).parquet(ledger_path)
 
 
 # --------------------------------------------------------------------------- jobs
@@ -225,7 +213,7 @@ def verify_chunks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_table_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the source trip table in verified chunks; returns the final ledger."""
     configure(spark)
-    root = run_folder(spark, "chunk-copy")
+    root = lake_folder(spark, data_dir, f"chunk-copy-{input_version(spark, data_dir, ['legacy_trips'])}")
     source = read_table(spark, data_dir, "legacy_trips")
     return copy_in_chunks(spark, source, f"{root}/target", f"{root}/ledger")
 

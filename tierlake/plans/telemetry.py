@@ -93,7 +93,7 @@ def sustained_alerts(points: DataFrame, rules: DataFrame) -> DataFrame:
     lasted = F.unix_micros("ended_at") - F.unix_micros("started_at")
     return episodes.select(
         "metric_name", "severity", "started_at", "ended_at", "samples",
-        (lasted >= F.col("duration_s") * F.lit(1000000)).alias("fired"))
+        (lasted >= F.col("duration_s").cast("bigint") * 1000000).alias("fired"))
 
 
 # --------------------------------------------------------------------------- runs
@@ -120,8 +120,9 @@ def slo_report(runs: DataFrame, as_of: str = AS_OF) -> DataFrame:
     secs = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6
     end_us = F.unix_micros("ended_at")
     # Next success strictly after each failure, per pipeline (run history is
-    # operational metadata, orders of magnitude smaller than the data).
-    w = Window.partitionBy("pipeline_name").orderBy(end_us).rangeBetween(1, Window.unboundedFollowing)
+    # operational metadata, orders of magnitude smaller than the data).  Read
+    # backwards, so that the frame grows and each run is added once.
+    w = Window.partitionBy("pipeline_name").orderBy((-end_us)).rangeBetween(Window.unboundedPreceding, -1)
     nxt = F.min(F.when(F.col("_st") == "SUCCESS", end_us)).over(w)
     with_next = done.withColumn("_next_ok", F.when((F.col("_st") == "FAILED") & F.col("ended_at").isNotNull(), nxt))
     g = with_next.groupBy("pipeline_name").agg(
@@ -175,13 +176,13 @@ def rolling_slo_burn(runs: DataFrame, objective: float = 99.9) -> DataFrame:
         sums[f"bad_{label}"] = F.sum("bad").over(w)
         sums[f"n_{label}"] = F.sum("n").over(w)
     framed = rows.withColumns(sums).filter(F.col("probe") == 1)
-    b1 = F.col("bad_1h") / F.col("n_1h") / budget
-    b6 = F.col("bad_6h") / F.col("n_6h") / budget
+    b1 = F.try_divide("bad_1h", "n_1h") / budget
+    b6 = F.try_divide("bad_6h", "n_6h") / budget
     return framed.select(
         "pipeline_name",
         F.timestamp_micros(F.col("t") - hour).alias("hour_start"),
-        (F.col("ok_7d") / F.col("n_7d") * 100.0).alias("attainment_7d"),
-        (F.col("ok_30d") / F.col("n_30d") * 100.0).alias("attainment_30d"),
+        (F.try_divide("ok_7d", "n_7d") * 100.0).alias("attainment_7d"),
+        (F.try_divide("ok_30d", "n_30d") * 100.0).alias("attainment_30d"),
         b1.alias("burn_1h"), b6.alias("burn_6h"),
     ).withColumn("alert", F.when(F.col("burn_1h") >= 14.4, "critical").when(F.col("burn_6h") >= 6.0, "high"))
 
@@ -200,7 +201,7 @@ MONTHLY_WARNING = 5000.0
 def cost_rollup(points: DataFrame) -> DataFrame:
     """Daily cost per account from usage samples, with a monthly estimate."""
     usage = points.filter(F.col("metric_name").isin(list(COST_RATES))).distinct()
-    account = F.filter("labels", lambda x: x["key"] == "account")[0]["value"]
+    account = F.get(F.filter("labels", lambda x: x["key"] == "account"), F.lit(0))["value"]
     usable = usage.withColumn("account", account).filter(
         F.col("account").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
     daily = usable.groupBy("account", F.to_date("ts").alias("usage_date")).agg(
@@ -235,7 +236,7 @@ def run_target_checks(runs: DataFrame) -> DataFrame:
     """One row per successful run and applicable measure, against its target."""
     ok = runs.filter(_status() == "SUCCESS")
     secs = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6
-    rate = F.col("rows_read") / secs
+    rate = F.try_divide("rows_read", secs)
     checks = [
         (F.col("pipeline_name") == "refine_trips", "etl_throughput", rate, 10000.0, True),
         (F.col("pipeline_name") == "refine_trips", "spark_job_time", secs, 120.0, False),

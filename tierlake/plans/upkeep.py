@@ -3,13 +3,14 @@ partitions, and reclustering the fact."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.plans.trips import silver_table
-from tierlake.plans.warehouse import FACT_COLUMNS, build_warehouse
+from tierlake.plans.warehouse import FACT_COLUMNS, open_warehouse
 from tierlake.session import configure, run_folder
 from tierlake.sources.files import managed_database
 
@@ -86,7 +87,7 @@ def partition_stats(spark: SparkSession, path: str) -> DataFrame:
 def stored_fact_table(spark: SparkSession, data_dir: str) -> str:
     """Build the star and store its fact as a managed table partitioned by
     ``trip_date``; returns the qualified table name."""
-    wh = build_warehouse(spark, data_dir)
+    wh = open_warehouse(spark, data_dir)
     table = f"{managed_database(spark, 'star')}.fact_taxi_trips"
     wh.fact(spark).write.format("parquet").partitionBy("trip_date").saveAsTable(table)
     return table
@@ -120,10 +121,9 @@ MAX_CLUSTER_COLUMNS = 4
 
 
 def recluster(spark: SparkSession, table: str, columns: Sequence[str], *, partition_column: str = "trip_date",
-              files_per_partition: int = 1) -> str:
+              files_per_partition: int = 1) -> None:
     """Rewrite a table with rows in every data file ordered by up to four
-    cluster columns, keeping its partitioning and rows.  Returns the new
-    table name.  More than four or unknown columns raise and change nothing.
+    cluster columns, keeping its partitioning and rows.  More than four or unknown columns raise and change nothing.
 
     Rows are range-partitioned on (partition column, cluster columns), so a
     large day is spread over several writer tasks, each writing sorted files.
@@ -135,11 +135,13 @@ def recluster(spark: SparkSession, table: str, columns: Sequence[str], *, partit
     unknown = [c for c in cols if c not in current.columns]
     if unknown:
         raise ValueError(f"unknown cluster columns {unknown}")
-    new = f"{table}_clustered"
-    n = max(1, spark.sparkContext.defaultParallelism * files_per_partition)
-    (current.repartitionByRange(n, partition_column, *cols).sortWithinPartitions(partition_column, *cols)
-     .write.format("parquet").partitionBy(partition_column).saveAsTable(new))
-    return new
+    staged = f"{table}_staged_{uuid.uuid4().hex[:8]}"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions")) * files_per_partition
+    # a table can't be overwritten while it is read
+    current.write.format("parquet").partitionBy(partition_column).saveAsTable(staged)
+    (spark.table(staged).select(*current.columns).repartitionByRange(n, partition_column, *cols)
+     .sortWithinPartitions(partition_column, *cols).write.insertInto(table, overwrite=True))
+    spark.sql(f"DROP TABLE {staged}")
 
 
 def _day_totals(df: DataFrame) -> DataFrame:
@@ -180,5 +182,5 @@ CLUSTER_COLUMNS = ["vendor_key", "pickup_location_key", "dropoff_location_key",
 def recluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     table = stored_fact_table(spark, data_dir)
-    new = recluster(spark, table, CLUSTER_COLUMNS)
-    return _day_totals(spark.table(new).select(*FACT_COLUMNS))
+    recluster(spark, table, CLUSTER_COLUMNS)
+    return _day_totals(spark.table(table).select(*FACT_COLUMNS))

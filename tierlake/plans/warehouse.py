@@ -22,10 +22,10 @@ from pyspark.sql import types as T
 
 from tierlake.functions import date_key, key_time_text, md5_key
 from tierlake.operators import dimensions as dims
-from tierlake.operators.merge import replay_upserts
+from tierlake.operators.merge import replay_upserts, upsert_partitions
 from tierlake.operators.quality import TRIP_RULES, quality_score
 from tierlake.plans.trips import DROPOFF, PICKUP, landing_date, refine, successful_feed
-from tierlake.session import configure, run_folder
+from tierlake.session import configure, input_version, lake_folder, path_exists, run_folder
 from tierlake.tables import FEED_COLUMNS, read_table
 
 MONEY = T.DecimalType(38, 9)
@@ -496,12 +496,30 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(root, fact_path, d)
 
 
+#: The input tables that the star is made from.
+STAR_INPUTS = ["trip_feed", "feed_manifests", "taxi_zones", "fleet_operators", "rider_snapshots"]
+
+
+def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The stored star of a data folder; built first if its input has changed.
+
+    A record of where it lies is written last, so an unfinished build is never read."""
+    configure(spark)
+    record = lake_folder(spark, data_dir, f"star-{input_version(spark, data_dir, STAR_INPUTS)}")
+    if not path_exists(spark, f"{record}/_SUCCESS"):
+        built = build_warehouse(spark, data_dir)
+        spark.createDataFrame([(built.root, built.fact_path)], "root string, fact_path string").coalesce(1).write.mode("append").parquet(record)
+    root, fact_path = spark.read.parquet(record).orderBy("root").first()
+    names = ["dim_date", "dim_vendor", "dim_payment_type", "dim_rate_code", "dim_location", "dim_customer"]
+    return Warehouse(root, fact_path, Dimensions(*[spark.read.parquet(f"{root}/{n}") for n in names]))
+
+
 # --------------------------------------------------------------------------- jobs
 
 
 def merge_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact after upserting every landing-date batch."""
-    return build_warehouse(spark, data_dir).fact(spark)
+    return open_warehouse(spark, data_dir).fact(spark)
 
 
 def load_fact_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -538,14 +556,21 @@ def load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gated_load(spark: SparkSession, data_dir: str, threshold: float = 70.0) -> DataFrame:
-    """Per landing date: its raw rows' score and whether it loads (score at
-    least the threshold), with its silver rows if it does."""
+    """Loads the landing dates whose raw rows score at least the threshold into a fact
+    table; the others leave it untouched.  Returns the score of each date, whether it
+    was loaded, and its silver rows if it was."""
     configure(spark)
     feed = read_table(spark, data_dir, "trip_feed")
     manifests = read_table(spark, data_dir, "feed_manifests")
     scores = batch_scores(feed)
     silver = refine(successful_feed(feed, manifests).withColumn(BATCH, landing_date()), batch_keys=[BATCH])
     counts = silver.groupBy(BATCH).agg(F.count(F.lit(1)).alias("_rows"))
+    passing = scores.filter(F.col("overall_score") >= F.lit(threshold)).select(BATCH)
+    if not passing.isEmpty():
+        batches = batch_fact_rows(feed, manifests, open_warehouse(spark, data_dir).dims, scores, silver)
+        path = f"{run_folder(spark, 'gated')}/fact_taxi_trips"
+        upsert_partitions(spark, path, batches.join(passing, BATCH, "left_semi"), FACT_KEY, BATCH, FACT_UPDATE_COLUMNS,
+                          "trip_date", target_order=F.to_date("batch_id", "yyyyMMdd"))
     out = scores.join(counts, BATCH, "left")
     loaded = F.col("overall_score") >= F.lit(threshold)
     return out.select(

@@ -55,3 +55,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever store the path names."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
+def input_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
+    """A name for the present state of input tables: it changes when a file of theirs
+    is added, removed or written anew."""
+    seen = []
+    for table in tables:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in [files.getFileStatus(path), *files.listStatus(path)]:
+            seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(set(seen))).encode()).hexdigest()[:16]

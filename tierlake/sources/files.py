@@ -68,7 +68,8 @@ def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType = CSV_FEE
 
 def write_csv_feed(df: DataFrame, path: str) -> None:
     """Write feed rows as headed CSV (NULL as an empty field)."""
-    df.write.mode("overwrite").option("header", "true").option("emptyValue", "").csv(path)
+    df.write.mode("overwrite").option("header", "true").option("emptyValue", "").option(
+        "ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def managed_database(spark: SparkSession, name: str = "lake") -> str:

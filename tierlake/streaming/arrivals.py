@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierlake.session import path_exists
+
 EPOCH = "batch_epoch"
 
 
@@ -25,10 +27,9 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 def read_before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
     """Rows written by earlier batches, or None before the first write."""
-    try:
-        return spark.read.parquet(path).filter(F.col(EPOCH) < epoch)
-    except Exception:  # nothing written yet
+    if not path_exists(spark, path):
         return None
+    return spark.read.parquet(path).filter(F.col(EPOCH) < epoch)
 
 
 def prior_max(batch: DataFrame, order: str, value: str, before: Column | None) -> DataFrame:

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.session import path_exists
 
 CHANGED_COLUMNS = ["vendor_id", "pickup_location_id", "fare_amount", "total_amount", "pickup_datetime"]
 STATE_BUCKETS = 16
@@ -35,11 +36,10 @@ def merge_state(spark: SparkSession, state_path: str, batch: DataFrame, key: str
     touched = [r[0] for r in latest.select("bucket").distinct().collect()]
     if not touched:
         return
-    try:
+    rows = latest
+    if path_exists(spark, state_path):
         old = spark.read.parquet(state_path).filter(F.col("bucket").isin(touched))
         rows = old.select(*latest.columns).unionByName(latest)
-    except Exception:  # no state stored yet
-        rows = latest
     merged = rows.groupBy(key, "bucket").agg(F.max(F.struct(
         "change_seq", "op", *CHANGED_COLUMNS)).alias("e")).select(key, "e.*", "bucket")
     stage = f"{state_path}_stage/{uuid.uuid4().hex}"

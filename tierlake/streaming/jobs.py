@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierlake.operators import reconcile as rc
 from tierlake.plans.trips import DROPOFF, PICKUP, SILVER_COLUMNS, TIME_COLUMNS, derive_trip_fields
-from tierlake.session import configure, run_folder
+from tierlake.session import configure, lake_folder, run_folder
 from tierlake.streaming import arrivals as ar
 from tierlake.streaming.changes import apply_to_replica, run_change_stream
 from tierlake.functions import exact_timestamp
@@ -28,7 +28,7 @@ def replicate(spark: SparkSession, data_dir: str, root: str, max_files: int | No
 def apply_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source trip table kept in step with its change log."""
     configure(spark)
-    root = run_folder(spark, "replica")
+    root = lake_folder(spark, data_dir, "replica")
     state = replicate(spark, data_dir, root)
     replica = apply_to_replica(read_table(spark, data_dir, "legacy_trips"), state)
     replica.write.mode("overwrite").parquet(f"{root}/replica")
@@ -65,7 +65,7 @@ def refine_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -
         m = seen_max.agg(F.max("max_pickup")).first()[0]
         before = F.lit(m).cast("timestamp") if m is not None else None
     prior = ar.prior_max(rows.filter(F.col(PICKUP).isNotNull()), "ingested_at", PICKUP, before)
-    judged = timed.join(F.broadcast(prior), "ingested_at", "left")
+    judged = timed.join(prior, "ingested_at", "left")
     on_time = judged.filter(F.col("_prior").isNull()
                             | (F.col(PICKUP) >= F.col("_prior") - F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")))
 
@@ -103,7 +103,7 @@ def run_refine_stream(spark: SparkSession, source_dir: str, root: str, glob: str
 def stream_refine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously clean the trip feed; returns the silver sink's rows."""
     configure(spark)
-    root = run_folder(spark, "stream-refine")
+    root = lake_folder(spark, data_dir, "stream-refine")
     return run_refine_stream(spark, data_dir.rstrip("/"), root, glob="trip_feed.parquet")
 
 
@@ -136,7 +136,7 @@ def failures_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int)
 def windowed_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per minute window from the metric stream; alert on any."""
     configure(spark)
-    root = run_folder(spark, "failure-windows")
+    root = lake_folder(spark, data_dir, "failure-windows")
     ar.drain(spark, data_dir.rstrip("/"), f"{root}/checkpoint", lambda b, e: failures_batch(spark, root, b, e),
              glob="metric_points.parquet")
     return final_windows(spark, root)
