@@ -27,7 +27,11 @@ SIMILARITY = 0.8
 #: differ for 3 pairs in a million.
 BANDS, ROWS = 24, 4
 #: Members of a finer bucket that all others are compared with in a round.
-CENTRES = 12
+CENTRES = 8
+#: Pairs of bands that finer buckets are made from in a round, for each band.
+PAIRINGS = 3
+#: The rounds end when one finds fewer links than this share of the members.
+SETTLED = 0.001
 
 _U = np.uint64
 _STEP, _LEVEL = _U(0x9E3779B97F4A7C15), _U(0xD1B54A32D192ED03)
@@ -133,12 +137,13 @@ def _compare(similarity: float):
 
 
 def _next_pairs(crowded: DataFrame, links: DataFrame, classes: DataFrame, step: int) -> DataFrame:
-    """Pairs across classes from finer buckets, whose members share two bands that lie
-    ``step`` apart: each member with the one that has most links so far, and with
+    """Pairs across classes from finer buckets, whose members share two bands; each round
+    pairs bands that lie another way apart: each member with the one that has most links so far, and with
     others drawn anew."""
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     known = degree.join(classes.withColumnRenamed("id", "node"), "node")
-    both = F.transform("bands", lambda value, i: F.xxhash64(value, F.get("bands", (i + step) % F.size("bands"))))
+    pairing = lambda d: F.transform("bands", lambda value, i: F.xxhash64(value, F.get("bands", (i + d) % F.size("bands"))))
+    both = F.concat(*(pairing(PAIRINGS * (step - 1) + i) for i in range(1, PAIRINGS + 1)))
     members = crowded.join(known, "node", "left").select("node", F.posexplode(both).alias("band", "value"), F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     who = F.struct("node", "component")
     draws = [F.xxhash64("node", "band", F.lit(step), F.lit(i)) for i in range(CENTRES)]
@@ -147,8 +152,9 @@ def _next_pairs(crowded: DataFrame, links: DataFrame, classes: DataFrame, step:
         .agg(F.array(F.max_by(who, F.struct("n_links", draws[0])), *(F.min_by(who, draw) for draw in draws[1:])).alias("centres"), (F.min("component") < F.max("component")).alias("mixed"))
         .where("mixed")
     )
-    apart = members.join(centres, ["band", "value"]).select("node", "component", F.explode("centres").alias("centre")).where("component <> centre.component")
-    return apart.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+    met = members.join(centres, ["band", "value"]).groupBy("node", "component").agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
+    pairs = met.select("node", F.explode(F.filter("centres", lambda c: c.component != F.col("component"))).alias("centre"))
+    return pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
 
 
 def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -161,7 +167,7 @@ def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     rows without an id, are classes of their own.  In a band's bucket, members are
     compared with two of them, which grows with the bucket and not with its square.
     Members of buckets of more than three meet again in finer buckets, round by round,
-    until a round finds no more links between classes."""
+    until a round finds next to no links between classes (SETTLED)."""
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")).where("doc_id is not null")
     folder = run_folder(spark, "near-duplicates")
@@ -190,9 +196,9 @@ def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
         pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_compare(similarity), "a long, b long").distinct().write.parquet(f"{folder}/links/{rounds}")
         rounds += 1
         links = read("links", rounds)
-        if rounds > 1 and spark.read.schema("a long, b long").parquet(f"{folder}/links/{rounds - 1}").isEmpty():
-            break
         classes = connected_components(links)
+        if rounds > 1 and spark.read.schema("a long, b long").parquet(f"{folder}/links/{rounds - 1}").count() <= SETTLED * crowded.count():
+            break
         _next_pairs(crowded, links, classes, rounds).join(read("pairs", rounds), ["a", "b"], "left_anti").write.parquet(f"{folder}/pairs/{rounds}")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     by_node = first.join(classes.withColumnRenamed("id", "node"), "node", "left").join(degree, "node", "left")
