@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.components import connected_components
@@ -26,12 +26,10 @@ SIMILARITY = 0.8
 #: Bands times rows is the signature's length.  At a similarity of 0.8 all bands
 #: differ for 3 pairs in a million.
 BANDS, ROWS = 24, 4
-#: Members of a finer bucket that all others are compared with in a round.
-CENTRES = 8
+#: Members of a finer bucket that stragglers are compared with in a round.
+CENTRES = 4
 #: Pairs of bands that finer buckets are made from in a round, for each band.
 PAIRINGS = 3
-#: The rounds end when one finds fewer links than this share of the members.
-SETTLED = 0.001
 
 _U = np.uint64
 _STEP, _LEVEL = _U(0x9E3779B97F4A7C15), _U(0xD1B54A32D192ED03)
@@ -136,25 +134,32 @@ def _compare(similarity: float):
     return task
 
 
-def _next_pairs(crowded: DataFrame, links: DataFrame, classes: DataFrame, step: int) -> DataFrame:
-    """Pairs across classes from finer buckets, whose members share two bands; each round
-    pairs bands that lie another way apart: each member with the one that has most links so far, and with
-    others drawn anew."""
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    known = degree.join(classes.withColumnRenamed("id", "node"), "node")
+def _crowd(crowd: Column, node: str) -> Column:
+    """Orders a bucket's members by how crowded their own buckets are, which is greatest in
+    the middle of a group of near copies.  A draw breaks ties."""
+    return F.shiftleft(crowd, 22) + F.pmod(F.xxhash64(node), F.lit(1 << 22))
+
+
+def _next_pairs(members: DataFrame, step: int) -> DataFrame:
+    """Pairs of stragglers with members (node, component, bands, crowd) of other classes.
+
+    Members of a finer bucket share two bands, which lie another way apart in each round.
+    A straggler is outside the class of a finer bucket's most central member.  It meets
+    that member and others drawn anew."""
     pairing = lambda d: F.transform("bands", lambda value, i: F.xxhash64(value, F.get("bands", (i + d) % F.size("bands"))))
     both = F.concat(*(pairing(PAIRINGS * (step - 1) + i) for i in range(1, PAIRINGS + 1)))
-    members = crowded.join(known, "node", "left").select("node", F.posexplode(both).alias("band", "value"), F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    who = F.struct("node", "component")
-    draws = [F.xxhash64("node", "band", F.lit(step), F.lit(i)) for i in range(CENTRES)]
-    centres = (
-        members.groupBy("band", "value")
-        .agg(F.array(F.max_by(who, F.struct("n_links", draws[0])), *(F.min_by(who, draw) for draw in draws[1:])).alias("centres"), (F.min("component") < F.max("component")).alias("mixed"))
+    finer = members.select("node", "component", "crowd", F.posexplode(both).alias("band", "value"))
+    order = _crowd(F.col("crowd"), "node")
+    draws = [F.min_by("node", F.xxhash64("node", "band", F.lit(step), F.lit(i))) for i in range(1, CENTRES)]
+    names = [f"centre_{i}" for i in range(CENTRES)]
+    buckets = (
+        finer.groupBy("band", "value")
+        .agg(F.max_by("component", order).alias("main"), (F.min("component") < F.max("component")).alias("mixed"), *(c.alias(n) for c, n in zip([F.max_by("node", order), *draws], names, strict=True)))
         .where("mixed")
     )
-    met = members.join(centres, ["band", "value"]).groupBy("node", "component").agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
-    pairs = met.select("node", F.explode(F.filter("centres", lambda c: c.component != F.col("component"))).alias("centre"))
-    return pairs.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
+    met = finer.join(buckets, ["band", "value"]).where("component <> main").select("node", "component", F.explode(F.array_distinct(F.array(*names))).alias("centre")).distinct()
+    classes = members.select(F.col("node").alias("centre"), F.col("component").alias("other"))
+    return met.join(classes, "centre").where("component <> other").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
 def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -166,42 +171,39 @@ def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     equal words are one node and stand for their first.  Texts without words, and
     rows without an id, are classes of their own.  In a band's bucket, members are
     compared with two of them, which grows with the bucket and not with its square.
-    Members of buckets of more than three meet again in finer buckets, round by round,
-    until a round finds next to no links between classes (SETTLED)."""
+    Members of buckets of more than three that are left outside their neighbours' class
+    meet others in finer buckets, round by round, until a round finds no link."""
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")).where("doc_id is not null")
     folder = run_folder(spark, "near-duplicates")
-    texts.mapInArrow(_sign, "doc_id long, n_words long, same long, same_too long, bands array<long>").write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
-    worded = signed.where("n_words > 0")
-    first = worded.groupBy("same", "same_too").agg(F.min("doc_id").alias("node"))
-    nodes = first.join(worded.select(F.col("doc_id").alias("node"), "bands"), "node").dropDuplicates(["node"])
-    members = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    sizes = members.groupBy("band", "value").agg(F.min("node").alias("one"), F.min_by("node", F.xxhash64("node", "band")).alias("two"), F.count("*").alias("n")).where("n > 1")
-    near = members.join(sizes, ["band", "value"])
-    near.write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
-    centred = near.select("node", F.explode(F.array("one", "two")).alias("centre")).where("node <> centre")
-    centred.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct().write.parquet(f"{folder}/pairs/0")
-    wanted = near.select(F.col("node").alias("doc_id")).distinct()
-    texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi").write.parquet(f"{folder}/texts")
-    wanted_texts = spark.read.parquet(f"{folder}/texts")
-    side = lambda name: wanted_texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    read = lambda kind, rounds: spark.read.schema("a long, b long").parquet(*(f"{folder}/{kind}/{i}" for i in range(rounds)))
-    nodes.join(near.where("n > 3").select("node").distinct(), "node", "left_semi").write.parquet(f"{folder}/crowded")
-    crowded = spark.read.parquet(f"{folder}/crowded")
-    rounds = 0
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    signed = stored(texts.mapInArrow(_sign, "doc_id long, n_words long, same long, same_too long, bands array<long>"), "signed")
+    # equal words have equal bands, so the first will do
+    first = stored(signed.where("n_words > 0").groupBy("same", "same_too").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "first")
+    members = first.select("node", F.posexplode("bands").alias("band", "value"))
+    near = stored(members.join(members.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1"), ["band", "value"]), "near")
+    crowds = stored(near.groupBy("node").agg(F.sum("n").alias("crowd"), F.max("n").alias("largest")), "crowds")
+    centres = near.join(crowds, "node").groupBy("band", "value").agg(F.max_by("node", _crowd(F.col("crowd"), "node")).alias("one"), F.min_by("node", F.xxhash64("node", "band")).alias("two"))
+    centred = near.join(centres, ["band", "value"]).select("node", F.explode(F.array("one", "two")).alias("centre")).where("node <> centre")
+    pairs = stored(centred.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), "pairs/0")
+    wanted = stored(texts.join(crowds.select(F.col("node").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi"), "texts")
+    side = lambda name: wanted.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    crowded = stored(first.select("node", "bands").join(crowds.where("largest > 3"), "node"), "crowded")
+    links, rounds = spark.createDataFrame([], "a long, b long"), 0
     while True:
-        pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs/{rounds}")
-        pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_compare(similarity), "a long, b long").distinct().write.parquet(f"{folder}/links/{rounds}")
-        rounds += 1
-        links = read("links", rounds)
-        classes = connected_components(links)
-        if rounds > 1 and spark.read.schema("a long, b long").parquet(f"{folder}/links/{rounds - 1}").count() <= SETTLED * crowded.count():
+        found = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_compare(similarity), "a long, b long").distinct(), f"links/{rounds}")
+        if rounds and found.isEmpty():
             break
-        _next_pairs(crowded, links, classes, rounds).join(read("pairs", rounds), ["a", "b"], "left_anti").write.parquet(f"{folder}/pairs/{rounds}")
+        links, rounds = links.union(found), rounds + 1
+        classes = connected_components(links)
+        members = crowded.join(classes.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        pairs = stored(_next_pairs(stored(members, f"members/{rounds}"), rounds), f"pairs/{rounds}")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    by_node = first.join(classes.withColumnRenamed("id", "node"), "node", "left").join(degree, "node", "left")
+    by_node = first.drop("bands").join(classes.withColumnRenamed("id", "node"), "node", "left").join(degree, "node", "left")
     found = signed.select("doc_id", "n_words", "same", "same_too").distinct().join(by_node, ["same", "same_too"], "left")
     alone = F.col("n_words") == 0
     return found.groupBy("doc_id").agg(
