@@ -87,6 +87,11 @@ def load_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, wh.customer_history(read_table(spark, data_dir, "rider_snapshots")), "dim_customers")
 
 
+def rider_history_as_of(spark: SparkSession, data_dir: str, as_of: str = "2023-07-01 00:00:00") -> DataFrame:
+    """The rider dimension as it stood at ``as_of`` (UTC), for reports on past periods."""
+    return wh.customers_as_of(wh.customer_history(read_table(spark, data_dir, "rider_snapshots")), as_of)
+
+
 def keep_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest rider version per rider number (greatest start, then greatest id)."""
     riders = read_table(spark, data_dir, "rider_snapshots")

@@ -184,6 +184,16 @@ def customer_history(riders: DataFrame) -> DataFrame:
     )
 
 
+def customers_as_of(history: DataFrame, as_of: str) -> DataFrame:
+    """The rider versions in force at a UTC time: at most one per rider.
+
+    A version holds from its start up to, not including, its end; one replaced at its
+    own start was never in force."""
+    at = F.lit(as_of).cast("timestamp")
+    ends = F.col("Effective_End_Date")
+    return history.where((F.col("Effective_Start_Date") <= at) & (ends.isNull() | (ends > at))).drop("Is_Current_Flag")
+
+
 def customer_dimension(riders: DataFrame) -> DataFrame:
     """The star's customer dimension: one row per rider version, keyed by a
     hash of the source surrogate."""
