@@ -14,16 +14,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two joins that hang each id's neighbours on the smallest one, until
     every component is a star around its least id.  Each pass is written to the
     shared folder, so a lost executor costs one pass at most."""
-    spark, folder, before = links.sparkSession, run_folder(links.sparkSession, "components"), None
+    spark, folder = links.sparkSession, run_folder(links.sparkSession, "components")
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     step = 0
     while True:
         edges.write.parquet(f"{folder}/{step}")
         edges = spark.read.schema("u long, v long").parquet(f"{folder}/{step}")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if now == before:
+        ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("hangs")).union(edges.select("v", F.lit(0)))
+        # in a star every leaf hangs on one node, which hangs on none
+        if ends.groupBy("id").agg(F.sum("hangs").alias("n"), F.min("hangs").alias("least")).where("n > 1 or n > least").isEmpty():
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
-        before, step = now, step + 1
+        step += 1
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         outer = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

@@ -26,10 +26,10 @@ SIMILARITY = 0.8
 #: Bands times rows is the signature's length.  At a similarity of 0.8 all bands
 #: differ for 3 pairs in a million.
 BANDS, ROWS = 24, 4
-#: Members of a finer bucket that stragglers are compared with in a round.
+#: Members of a finer bucket that stragglers are compared with.
 CENTRES = 4
-#: Pairs of bands that finer buckets are made from in a round, for each band.
-PAIRINGS = 3
+#: Finer buckets that a straggler is in, for each band.
+FINER = 6
 
 _U = np.uint64
 _STEP, _LEVEL = _U(0x9E3779B97F4A7C15), _U(0xD1B54A32D192ED03)
@@ -140,26 +140,34 @@ def _crowd(crowd: Column, node: str) -> Column:
     return F.shiftleft(crowd, 22) + F.pmod(F.xxhash64(node), F.lit(1 << 22))
 
 
-def _next_pairs(members: DataFrame, step: int) -> DataFrame:
-    """Pairs of stragglers with members (node, component, bands, crowd) of other classes.
+def _hubs(links: DataFrame, crowds: DataFrame) -> DataFrame:
+    """(node, hub): the most central node within two links.  It tells which members of a
+    bucket are already known to be of one class, without following all links."""
+    itself = crowds.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    ways = links.union(links.select("b", "a")).union(itself)
+    best = ways.join(crowds.select(F.col("node").alias("b"), "crowd"), "b").groupBy("a").agg(F.max_by("b", _crowd(F.col("crowd"), "b")).alias("b"))
+    return best.join(best.select(F.col("a").alias("b"), F.col("b").alias("hub")), "b").select(F.col("a").alias("node"), "hub")
 
-    Members of a finer bucket share two bands, which lie another way apart in each round.
-    A straggler is outside the class of a finer bucket's most central member.  It meets
-    that member and others drawn anew."""
-    pairing = lambda d: F.transform("bands", lambda value, i: F.xxhash64(value, F.get("bands", (i + d) % F.size("bands"))))
-    both = F.concat(*(pairing(PAIRINGS * (step - 1) + i) for i in range(1, PAIRINGS + 1)))
-    finer = members.select("node", "component", "crowd", F.posexplode(both).alias("band", "value"))
+
+def _straggler_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of stragglers with members (node, hub, bands, crowd) that have another hub.
+
+    Members of a finer bucket share three bands.  A straggler has another hub than the
+    finer bucket's most central member.  It meets that member and some drawn ones."""
+    band = lambda i: F.get("bands", i % F.size("bands"))
+    triples = lambda d: F.transform("bands", lambda value, i: F.xxhash64(value, band(i + d), band(i + 2 * d + 1)))
+    finer = F.concat(*(triples(d) for d in range(1, FINER + 1)))
+    rows = members.select("node", "hub", "crowd", F.posexplode(finer).alias("band", "value"))
     order = _crowd(F.col("crowd"), "node")
-    draws = [F.min_by("node", F.xxhash64("node", "band", F.lit(step), F.lit(i))) for i in range(1, CENTRES)]
-    names = [f"centre_{i}" for i in range(CENTRES)]
+    draws = [F.min_by("node", F.xxhash64("node", "band", F.lit(i))) for i in range(1, CENTRES)]
     buckets = (
-        finer.groupBy("band", "value")
-        .agg(F.max_by("component", order).alias("main"), (F.min("component") < F.max("component")).alias("mixed"), *(c.alias(n) for c, n in zip([F.max_by("node", order), *draws], names, strict=True)))
+        rows.groupBy("band", "value")
+        .agg(F.max_by("hub", order).alias("main"), (F.min("hub") < F.max("hub")).alias("mixed"), F.array(F.max_by("node", order), *draws).alias("centres"))
         .where("mixed")
     )
-    met = finer.join(buckets, ["band", "value"]).where("component <> main").select("node", "component", F.explode(F.array_distinct(F.array(*names))).alias("centre")).distinct()
-    classes = members.select(F.col("node").alias("centre"), F.col("component").alias("other"))
-    return met.join(classes, "centre").where("component <> other").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    met = rows.join(buckets, ["band", "value"]).where("hub <> main").select("node", "hub", F.explode(F.array_distinct("centres")).alias("centre")).distinct()
+    others = members.select(F.col("node").alias("centre"), F.col("hub").alias("other"))
+    return met.join(others, "centre").where("hub <> other").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
 def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -171,8 +179,9 @@ def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     equal words are one node and stand for their first.  Texts without words, and
     rows without an id, are classes of their own.  In a band's bucket, members are
     compared with two of them, which grows with the bucket and not with its square.
-    Members of buckets of more than three that are left outside their neighbours' class
-    meet others in finer buckets, round by round, until a round finds no link."""
+    Members of buckets of more than three that aren't linked with the middle of their
+    group meet others in finer buckets.  Missed can be pairs just above the threshold
+    within a group of thousands of texts that are mostly just below it."""
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")).where("doc_id is not null")
     folder = run_folder(spark, "near-duplicates")
@@ -193,15 +202,15 @@ def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     wanted = stored(texts.join(crowds.select(F.col("node").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi"), "texts")
     side = lambda name: wanted.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     crowded = stored(first.select("node", "bands").join(crowds.where("largest > 3"), "node"), "crowded")
-    links, rounds = spark.createDataFrame([], "a long, b long"), 0
-    while True:
-        found = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_compare(similarity), "a long, b long").distinct(), f"links/{rounds}")
-        if rounds and found.isEmpty():
-            break
-        links, rounds = links.union(found), rounds + 1
-        classes = connected_components(links)
-        members = crowded.join(classes.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = stored(_next_pairs(stored(members, f"members/{rounds}"), rounds), f"pairs/{rounds}")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
+        return stored(both.mapInArrow(_compare(similarity), "a long, b long"), name)
+
+    links = linked(pairs, "links/0")
+    members = stored(crowded.join(_hubs(links, crowds), "node"), "members")
+    links = links.union(linked(stored(_straggler_pairs(members), "pairs/1"), "links/1")).distinct()
+    classes = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     by_node = first.drop("bands").join(classes.withColumnRenamed("id", "node"), "node", "left").join(degree, "node", "left")
     found = signed.select("doc_id", "n_words", "same", "same_too").distinct().join(by_node, ["same", "same_too"], "left")
