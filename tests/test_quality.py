@@ -97,3 +97,17 @@ def test_failed_row_samples_are_failing_rows(spark, odd_dir):
         row = json.loads(r.row_json)
         if r.rule_name == "VendorID:allowed_values":
             assert row.get("VendorID") not in (1, 2)
+
+
+def test_configured_suite_runs_uniqueness_with_the_other_rules(spark):
+    df = spark.createDataFrame([(1, 5), (1, 50), (2, None), (None, 7), (None, 7)], "id int, v int")
+    config = {"id": {"not_null": True, "unique": True}, "v": {"min": 6}, "gone": {"unique": True}, "note": "not a rule"}
+    found = {r.rule_name: (r.failed_records, r.passed, r.error_code) for r in q.run_configured_suite(df, config).collect()}
+    assert found == {
+        "id:not_null": (2, False, q.ERR_NULL_KEY),
+        "id:unique": (2, False, q.ERR_DUPLICATE_KEY),
+        "v:range": (1, False, q.ERR_RANGE_INVALID),
+        "gone:unique": (5, False, q.ERR_DUPLICATE_KEY),
+    }
+    assert q.run_configured_suite(df, {"v": {"max": 50}, "id": {"min": 1}}).first().suite_passed
+    assert q.run_configured_suite(df, {}).collect() == []

@@ -110,7 +110,8 @@ TRIP_RULES: tuple[Rule, ...] = (
 def rules_from_config(config: Mapping) -> list[Rule]:
     """Build a suite from ``{column: {not_null, unique, min, max, allowed_values,
     regex, data_type, expression}}``.  Entries that are not mappings are skipped.
-    Uniqueness is returned as a rule of kind ``unique`` for :func:`check_unique`."""
+    Uniqueness is returned as a rule of kind ``unique``, which looks at all rows and
+    which only :func:`run_configured_suite` runs."""
     rules: list[Rule] = []
     for column, spec in config.items():
         if not isinstance(spec, Mapping):
@@ -205,6 +206,21 @@ def check_unique(df: DataFrame, columns: Sequence[str], rule_name: str, column_l
     )
 
 
+def run_configured_suite(df: DataFrame, config: Mapping) -> DataFrame:
+    """Each result of the rules that ``config`` states, uniqueness included, and whether
+    all of them pass.  A rule on a column that isn't there fails for every row; a
+    configuration without rules gives no rows."""
+    rules = rules_from_config(config)
+    results = df.sparkSession.createDataFrame([], "rule_name string, column string, passed boolean, total_records bigint, failed_records bigint, error_code string")
+    unique = [r for r in rules if r.kind == "unique" and r.column in df.columns]
+    by_row = [r for r in rules if r not in unique]
+    if by_row:
+        results = results.union(rule_results(df, by_row).select(*RULE_RESULT_COLUMNS))
+    for rule in unique:
+        results = results.union(check_unique(df, [rule.column], rule.rule_name, rule.column))
+    return results.withColumn("suite_passed", F.min("passed").over(_whole()))
+
+
 def check_reference(
     child: DataFrame,
     column: str,

@@ -45,6 +45,21 @@ def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.run_suite(_feed(spark, data_dir), q.TRIP_RULES)
 
 
+#: What the feed's columns must hold, as a team would keep it in a configuration file.
+FEED_CONFIG = {
+    "Trip_Id": {"not_null": True, "unique": True},
+    "PULocationID": {"not_null": True, "min": 1, "max": 265},
+    "store_and_fwd_flag": {"allowed_values": ["Y", "N"]},
+    "tpep_pickup_datetime": {"regex": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"},
+    "total_amount": {"data_type": "double", "expression": "total_amount >= fare_amount"},
+}
+
+
+def configured_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured rules over the raw feed, one row per rule."""
+    return q.run_configured_suite(_feed(spark, data_dir), FEED_CONFIG)
+
+
 def check_reference_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip rows whose pickup zone is not in the zone lookup (NULL fails)."""
     feed = _feed(spark, data_dir)
