@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
 from tierlake.operators import quality as q
+from tierlake.plans.quality_runs import quality_reports
+from tierlake.session import lake_folder
 
 
 def test_not_null_and_range_known_answer(spark):
@@ -111,3 +113,12 @@ def test_configured_suite_runs_uniqueness_with_the_other_rules(spark):
     }
     assert q.run_configured_suite(df, {"v": {"max": 50}, "id": {"min": 1}}).first().suite_passed
     assert q.run_configured_suite(df, {}).collect() == []
+
+
+def test_reports_of_a_repeated_run_replace_its_earlier_ones(spark, small_dir):
+    for run in ("first", "second", "first"):
+        assert [r.execution_id for r in quality_reports(spark, small_dir, run).collect()] == [run]
+    folder = lake_folder(spark, small_dir, "quality-reports")
+    for name, rows in (("summary", 1), ("rules", len(q.TRIP_RULES))):
+        stored = spark.read.json(f"{folder}/{name}").groupBy("execution_id").count().collect()
+        assert {r["execution_id"]: r["count"] for r in stored} == {"first": rows, "second": rows}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.operators import quality as q
-from tierlake.session import configure, run_folder
+from tierlake.session import configure, lake_folder, run_folder
 from tierlake.tables import read_table
 
 #: The schema a landed trip feed is expected to have.
@@ -144,7 +144,7 @@ def quality_reports(spark: SparkSession, data_dir: str, execution_id: str = EXEC
     returns the summary as read back."""
     configure(spark)
     feed = _feed(spark, data_dir)
-    root = run_folder(spark, "quality-reports")
+    root = lake_folder(spark, data_dir, "quality-reports")
     rules = q.run_suite(feed, q.TRIP_RULES)
     profile = q.profile_columns(feed)
     legacy = read_table(spark, data_dir, "legacy_trips")
