@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from tierlake.llm import near_duplicates
 from tierlake.llm.near_duplicates import bags, drop_near_duplicates, find_near_duplicates, signatures
 from tierlake.llm.tokens import Words, text_slices
 import pyarrow as pa
@@ -60,5 +61,29 @@ def test_classes_match_brute_force(spark):
     assert sorted(set(kept) - {None}) == sorted(set(label)) and None in kept
 
 
+def test_all_links_of_a_large_group_are_found(spark, monkeypatch):
+    """Made-up copies of one text, most pairs of which are just below the threshold."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(150)]
+    rows = []
+    for _ in range(500):
+        changed = list(words)
+        for at in pick.sample(range(150), pick.choice((2, 3, 4, 4, 4))):
+            changed[at] = f"new{pick.randrange(50)}"
+        rows.append(" ".join(changed))
+    [(_, _, data, offsets)] = text_slices(pa.array(rows))
+    text, shingle, count = bags(Words(data, offsets))
+    assert count.max() == 1
+    has = np.zeros((len(rows), len(np.unique(shingle))), np.float32)
+    has[text, np.unique(shingle, return_inverse=True)[1]] = 1
+    shared, size = has @ has.T, has.sum(axis=1)
+    links = (shared >= 0.8 * (size[:, None] + size - shared) - 1e-3).sum(axis=1) - 1
+    documents = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.n_links for r in find_near_duplicates(documents).collect()}
+    # a pair at the threshold is missed three times in a million
+    assert sum(abs(found[i] - n) for i, n in enumerate(links.tolist())) <= 1e-5 * links.sum()
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -5,7 +5,9 @@ processes of points in time, one for each dyadic range of its count; points
 above the count are thinned out.  The earliest point in each of M slots is the
 signature: two signatures agree in a slot with the probability of the weighted
 Jaccard similarity of the bags.  Bands of slots propose pairs, and the overlap of
-the two bags decides.
+the two bags decides.  Every proposed pair is compared, once, in the first band that
+its two documents share: one by one in small buckets, and as products of matrices
+between blocks of documents in large ones.
 """
 
 from __future__ import annotations
@@ -14,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.components import connected_components
-from tierlake.llm.tokens import Spans, Words, mix, text_slices
+from tierlake.llm.tokens import Spans, Words, mix, ragged, text_slices
 from tierlake.session import run_folder
 
 SHINGLE = 5
@@ -26,10 +28,13 @@ SIMILARITY = 0.8
 #: Bands times rows is the signature's length.  At a similarity of 0.8 all bands
 #: differ for 3 pairs in a million.
 BANDS, ROWS = 24, 4
-#: Members of a finer bucket that stragglers are compared with.
-CENTRES = 4
-#: Finer buckets that a straggler is in, for each band.
-FINER = 6
+#: Members of the largest bucket whose pairs are listed one by one.
+LISTED = 24
+#: Documents, and words, in a block of a larger bucket.
+BLOCK, BLOCK_WORDS = 1024, 1 << 20
+#: Shingles in one product of matrices; pairs that share one of the rarer shingles, in
+#: RARE pairs at most, are counted one by one.
+COLUMNS, RARE = 2048, 64
 
 _U = np.uint64
 _STEP, _LEVEL = _U(0x9E3779B97F4A7C15), _U(0xD1B54A32D192ED03)
@@ -134,40 +139,75 @@ def _compare(similarity: float):
     return task
 
 
-def _crowd(crowd: Column, node: str) -> Column:
-    """Orders a bucket's members by how crowded their own buckets are, which is greatest in
-    the middle of a group of near copies.  A draw breaks ties."""
-    return F.shiftleft(crowd, 22) + F.pmod(F.xxhash64(node), F.lit(1 << 22))
-
-
-def _hubs(links: DataFrame, crowds: DataFrame) -> DataFrame:
-    """(node, hub): the most central node within two links.  It tells which members of a
-    bucket are already known to be of one class, without following all links."""
-    itself = crowds.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    ways = links.union(links.select("b", "a")).union(itself)
-    best = ways.join(crowds.select(F.col("node").alias("b"), "crowd"), "b").groupBy("a").agg(F.max_by("b", _crowd(F.col("crowd"), "b")).alias("b"))
-    return best.join(best.select(F.col("a").alias("b"), F.col("b").alias("hub")), "b").select(F.col("a").alias("node"), "hub")
-
-
-def _straggler_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of stragglers with members (node, hub, bands, crowd) that have another hub.
-
-    Members of a finer bucket share three bands.  A straggler has another hub than the
-    finer bucket's most central member.  It meets that member and some drawn ones."""
-    band = lambda i: F.get("bands", i % F.size("bands"))
-    triples = lambda d: F.transform("bands", lambda value, i: F.xxhash64(value, band(i + d), band(i + 2 * d + 1)))
-    finer = F.concat(*(triples(d) for d in range(1, FINER + 1)))
-    rows = members.select("node", "hub", "crowd", F.posexplode(finer).alias("band", "value"))
-    order = _crowd(F.col("crowd"), "node")
-    draws = [F.min_by("node", F.xxhash64("node", "band", F.lit(i))) for i in range(1, CENTRES)]
-    buckets = (
-        rows.groupBy("band", "value")
-        .agg(F.max_by("hub", order).alias("main"), (F.min("hub") < F.max("hub")).alias("mixed"), F.array(F.max_by("node", order), *draws).alias("centres"))
-        .where("mixed")
-    )
-    met = rows.join(buckets, ["band", "value"]).where("hub <> main").select("node", "hub", F.explode(F.array_distinct("centres")).alias("centre")).distinct()
-    others = members.select(F.col("node").alias("centre"), F.col("hub").alias("other"))
-    return met.join(others, "centre").where("hub <> other").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+def _shared(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The overlap of each bag of ``a`` with each of ``b``."""
+    # the second of two equal shingles is an element of its own, so bags become sets
+    level = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    element, text = mix(np.repeat(shingle, count) + level.astype(_U) * _LEVEL), np.repeat(text, count)
+    column = np.unique(element, return_inverse=True)[1]
+    sides = []
+    for rows in (a, b):
+        place = np.full(texts, -1)
+        place[rows] = np.arange(len(rows))
+        mine = place[text] >= 0
+        sides.append((place[text[mine]], column[mine], len(rows)))
+    (row_a, own_a, _), (row_b, own_b, _) = sides
+    n_a, n_b = (np.bincount(own, minlength=len(column)) for own in (own_a, own_b))
+    rare = n_a * n_b <= RARE
+    order, first = np.argsort(own_a, kind="stable"), np.cumsum(n_a) - n_a
+    few = np.flatnonzero(rare[own_b])
+    at, times = ragged(first[own_b[few]], n_a[own_b[few]]), n_a[own_b[few]]
+    pairs = row_a[order[at]] * len(b) + np.repeat(row_b[few], times)
+    shared = np.bincount(pairs, minlength=len(a) * len(b)).reshape(len(a), len(b)).astype(np.float32)
+    both = np.flatnonzero(~rare)
+    for start in range(0, len(both), COLUMNS):
+        part, factors = both[start : start + COLUMNS], []
+        for row, own, n in sides:
+            at = np.minimum(np.searchsorted(part, own), len(part) - 1)
+            has = part[at] == own
+            factor = np.zeros((n, len(part)), np.float32)
+            factor[row[has], at[has]] = 1
+            factors.append(factor)
+        shared += factors[0] @ factors[1].T
+    return shared
+
+
+def _compare_blocks(similarity: float):
+    def task(cell: pa.Table) -> pa.Table:
+        """(node, root, n): n links of each node between two blocks of a bucket; nodes that
+        these links connect have one root."""
+        cell = cell.combine_chunks()
+        column = lambda name: cell.column(name).to_numpy()
+        bands = np.stack(column("bands"))
+        a, b = (np.flatnonzero(column("own") == column(side)) for side in ("low", "high"))
+        new = np.ones((len(a), len(b)), bool)  # not compared in an earlier band
+        for i in range(column("band")[0]):
+            new &= bands[a, i][:, None] != bands[b, i]
+        a, b, new = a[new.any(axis=1)], b[new.any(axis=0)], new[new.any(axis=1)][:, new.any(axis=0)]
+        nodes, node = np.unique(column("node"), return_inverse=True)
+        link = np.zeros((len(nodes), len(nodes)), bool)
+        if new.size:
+            found = []
+            for row, _, data, offsets in text_slices(cell.column("text").combine_chunks()):
+                text, shingle, count = bags(Words(data, offsets))
+                found.append((text + row, shingle, count))
+            text, shingle, count = map(np.concatenate, zip(*found, strict=True))
+            weight = np.bincount(text, count, minlength=len(node))
+            shared = _shared(text, shingle, count, len(node), a, b)
+            i, j = np.nonzero(new & (shared >= similarity * (weight[a][:, None] + weight[b] - shared) - 1e-9))
+            link[node[a[i]], node[b[j]]] = True
+            link |= link.T
+            np.fill_diagonal(link, False)
+        degree, root = link.sum(axis=1), np.full(len(nodes), -1)
+        for start in np.flatnonzero(degree):
+            reached = np.array([start] if root[start] < 0 else [], np.int64)
+            while len(reached):
+                root[reached] = start
+                reached = np.flatnonzero(link[reached].any(axis=0) & (root < 0))
+        has = degree > 0
+        return pa.table({"node": nodes[has], "root": nodes[root[has]], "n": degree[has].astype(np.int64)})
+
+    return task
 
 
 def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -177,11 +217,9 @@ def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
 
     n_links counts the document's links to texts with other words.  Documents with
     equal words are one node and stand for their first.  Texts without words, and
-    rows without an id, are classes of their own.  In a band's bucket, members are
-    compared with two of them, which grows with the bucket and not with its square.
-    Members of buckets of more than three that aren't linked with the middle of their
-    group meet others in finer buckets.  Missed can be pairs just above the threshold
-    within a group of thousands of texts that are mostly just below it."""
+    rows without an id, are classes of their own.  All pairs of a band's bucket are
+    compared, so the time for a group of near copies grows with its square; the rows
+    that are moved and stored grow with the number of its blocks."""
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")).where("doc_id is not null")
     folder = run_folder(spark, "near-duplicates")
@@ -192,27 +230,32 @@ def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
 
     signed = stored(texts.mapInArrow(_sign, "doc_id long, n_words long, same long, same_too long, bands array<long>"), "signed")
     # equal words have equal bands, so the first will do
-    first = stored(signed.where("n_words > 0").groupBy("same", "same_too").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "first")
-    members = first.select("node", F.posexplode("bands").alias("band", "value"))
-    near = stored(members.join(members.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1"), ["band", "value"]), "near")
-    crowds = stored(near.groupBy("node").agg(F.sum("n").alias("crowd"), F.max("n").alias("largest")), "crowds")
-    centres = near.join(crowds, "node").groupBy("band", "value").agg(F.max_by("node", _crowd(F.col("crowd"), "node")).alias("one"), F.min_by("node", F.xxhash64("node", "band")).alias("two"))
-    centred = near.join(centres, ["band", "value"]).select("node", F.explode(F.array("one", "two")).alias("centre")).where("node <> centre")
-    pairs = stored(centred.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), "pairs/0")
-    wanted = stored(texts.join(crowds.select(F.col("node").alias("doc_id")).hint("shuffle_hash"), "doc_id", "left_semi"), "texts")
+    first = stored(signed.where("n_words > 0").groupBy("same", "same_too").agg(F.min("doc_id").alias("node"), F.first("n_words").alias("size"), F.first("bands").alias("bands")), "first")
+    members = first.select("node", "size", F.posexplode("bands").alias("band", "value"))
+    buckets = members.groupBy("band", "value").agg(F.count("*").alias("n"), F.sum("size").alias("words")).where("n > 1")
+    near = stored(members.drop("size").join(buckets, ["band", "value"]), "near")
+    wanted = stored(texts.join(near.select(F.col("node").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi").distinct(), "texts")
+
+    small = near.where(F.col("n") <= LISTED).select("band", "value", "node")
+    pairs = small.withColumnRenamed("node", "a").join(small.withColumnRenamed("node", "b"), ["band", "value"]).where("a < b").groupBy("a", "b").agg(F.min("band").alias("band"))
+    for name in ("a", "b"):
+        pairs = pairs.join(first.select(F.col("node").alias(name), F.col("bands").alias(f"bands_{name}")), name)
+    before = lambda name: F.slice(f"bands_{name}", F.lit(1), F.col("band"))
+    met = F.exists(F.zip_with(before("a"), before("b"), lambda x, y: x.eqNullSafe(y)), lambda same: same)  # in a large bucket
+    pairs = stored(pairs.where(~met).select("a", "b").distinct(), "pairs")
     side = lambda name: wanted.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    crowded = stored(first.select("node", "bands").join(crowds.where("largest > 3"), "node"), "crowded")
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        both = pairs.join(side("a"), "a").join(side("b"), "b")
-        return stored(both.mapInArrow(_compare(similarity), "a long, b long"), name)
-
-    links = linked(pairs, "links/0")
-    members = stored(crowded.join(_hubs(links, crowds), "node"), "members")
-    links = links.union(linked(stored(_straggler_pairs(members), "pairs/1"), "links/1")).distinct()
-    classes = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    by_node = first.drop("bands").join(classes.withColumnRenamed("id", "node"), "node", "left").join(degree, "node", "left")
+    listed = stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_compare(similarity), "a long, b long").distinct(), "links")
+
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("words") / BLOCK_WORDS))
+    large = near.where(F.col("n") > LISTED).withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    cells = large.select("band", "value", "node", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    cells = cells.select("band", "value", "node", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    cells = cells.join(first.select("node", "bands"), "node").join(wanted.withColumnRenamed("doc_id", "node"), "node")
+    blocked = stored(cells.groupBy("band", "value", "low", "high").applyInArrow(_compare_blocks(similarity), "node long, root long, n long"), "blocks")
+
+    classes = connected_components(listed.union(blocked.select("node", "root")))
+    degree = listed.select(F.explode(F.array("a", "b")).alias("node"), F.lit(1).alias("n")).union(blocked.select("node", "n")).groupBy("node").agg(F.sum("n").alias("n_links"))
+    by_node = first.drop("bands", "size").join(classes.withColumnRenamed("id", "node"), "node", "left").join(degree, "node", "left")
     found = signed.select("doc_id", "n_words", "same", "same_too").distinct().join(by_node, ["same", "same_too"], "left")
     alone = F.col("n_words") == 0
     return found.groupBy("doc_id").agg(
