@@ -29,3 +29,15 @@ def test_planted_items_are_found(spark):
     assert {r.doc_id: r.item_ids for r in find_contaminated(documents, benchmark).collect()} == expected | {None: [3]}
     assert find_contaminated(documents.where("false"), benchmark).collect() == []
     assert find_contaminated(documents, benchmark.where("false")).collect() == []
+
+
+def test_long_items_are_found(spark):
+    """Made-up items of up to 20,000 words, copied word for word or only in part."""
+    pick = random.Random(4)
+    say = lambda n: " ".join(f"w{pick.randrange(3000)}" for _ in range(n))
+    items = [(i, say(n), say(5)) for i, n in enumerate([20, 60, 61, 130, 260, 350, 450, 900, 3000, 20_000])]
+    rows = [(i, f"{say(pick.randrange(200))} {question} {answer} {say(90)}") for i, question, answer in items]
+    rows += [(100 + i, " ".join(question.split()[: len(question.split()) // 2])) for i, question, _ in items]
+    benchmark = spark.createDataFrame(items, "item_id long, question string, answer string")
+    found = find_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {r.doc_id: r.item_ids for r in found.collect()} == {i: [i] for i, _, _ in items}

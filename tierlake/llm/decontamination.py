@@ -1,11 +1,12 @@
 """Finds benchmark items in training text with a BM25 index of the items.
 
-The index is on the side of the test items.  Each passage of the corpus is a query
-and gets every item above the threshold, found in the manner of block-max WAND:
+The index is on the side of the test items, of which long ones are indexed as
+overlapping parts that fit into a passage.  Each passage of the corpus is a query
+and gets every part above the threshold, found in the manner of block-max WAND:
 terms whose largest scores can't reach the threshold together propose nothing,
-then blocks of items are skipped by their largest scores, and only items of the
+then blocks of parts are skipped by their largest scores, and only parts of the
 blocks left are scored in full.  A proposed item counts if the document has most
-of its five-word shingles, in the question and in the answer.
+of the whole item's five-word shingles, in the question and in the answer.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from tierlake.llm.tokens import Spans, Words, mix, ragged, text_slices
 
 #: Words between the starts of passages; a passage is two strides long.
 STRIDE = 64
-#: Share of an item's own score that a passage needs.
+#: Most words in a part of an item, so that some passage has room for all of it, and words
+#: between the starts of parts.
+PART, STEP = STRIDE, STRIDE // 2
+#: Share of a part's own score that a passage needs.
 THRESHOLD = 0.5
 #: Shares of the item's shingles, and of those of its question and of its answer,
 #: that the document needs.
@@ -30,8 +34,8 @@ OVERLAP, PART_OVERLAP = 0.8, 0.5
 SHINGLE, BLOCK = 5, 8
 #: Share of the threshold that is left to common terms; any value finds the same items.
 SLACK = 0.6
-#: Items in one index, and the longest item; more items make more indexes.
-ITEMS, ITEM_CHARACTERS = 20_000, 100_000
+#: Parts in one index; more make more indexes.  Characters that a further part stands for.
+PARTS, PART_CHARACTERS = 20_000, 200
 K1, B = 1.2, 0.75
 
 _U = np.uint64
@@ -43,10 +47,10 @@ def _word_hashes(text: str) -> np.ndarray:
 
 
 class ItemIndex:
-    """Postings of the items' terms, with scores as shares of the item's own score."""
+    """Postings of the terms of the items' parts, with scores as shares of the part's own."""
 
     def __init__(self, items: list[tuple[int, str, str]]):
-        self.ids, bags, shingles = [], [], []
+        self.ids, self.whole, bags, shingles = [], [], [], []
         for item, question, answer in items:
             words = _word_hashes(f"{question} {answer}")
             if len(words) < SHINGLE:
@@ -54,23 +58,26 @@ class ItemIndex:
             n, asked = len(words) - SHINGLE + 1, len(_word_hashes(question)) - SHINGLE + 1
             grams = Spans(words).windows(SHINGLE)
             shingles.append((grams, np.full(n, len(self.ids)), np.arange(n) >= asked))
-            bags.append(Counter(words.tolist()))
+            for start in range(0, max(1, len(words) - PART + STEP), STEP):
+                start = max(0, min(start, len(words) - PART))
+                bags.append(Counter(words[start : start + PART].tolist()))
+                self.whole.append(len(self.ids))
             self.ids.append(item)
-        self.ids = np.array(self.ids, np.int64)
-        n_items, df = len(bags), Counter(t for bag in bags for t in bag)
-        mean = sum(bag.total() for bag in bags) / max(1, n_items)
+        self.ids, self.whole = np.array(self.ids, np.int64), np.array(self.whole, np.int64)
+        n_parts, df = len(bags), Counter(t for bag in bags for t in bag)
+        mean = sum(bag.total() for bag in bags) / max(1, n_parts)
         rows = []
         for i, bag in enumerate(bags):
-            weight = lambda t, n, size=bag.total(): np.log(1 + (n_items - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean))
+            weight = lambda t, n, size=bag.total(): np.log(1 + (n_parts - df[t] + 0.5) / (df[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean))
             scores = {t: weight(t, n) for t, n in bag.items()}
             total = sum(scores.values())
             rows += [(t, i, s / total) for t, s in scores.items()]
         rows.sort()
         term = np.array([r[0] for r in rows], _U)
-        self.item, self.score = np.array([r[1] for r in rows], np.int64), np.array([r[2] for r in rows])
+        self.part, self.score = np.array([r[1] for r in rows], np.int64), np.array([r[2] for r in rows])
         self.terms, self.first = np.unique(term, return_index=True)
         self.first = np.append(self.first, len(term))
-        best = np.maximum.reduceat(self.score, self.first[:-1]) if n_items else np.zeros(0)
+        best = np.maximum.reduceat(self.score, self.first[:-1]) if n_parts else np.zeros(0)
         # the commonest terms, as many as can't reach SLACK of the threshold together,
         # propose nothing
         weak = np.argsort(best / np.diff(self.first), kind="stable")
@@ -79,22 +86,22 @@ class ItemIndex:
         self.strong[weak] = False
         self.slack = best[weak].sum()
         self.best = best
-        # each term's largest score within a block of items
-        self.blocks = n_items // BLOCK + 1
-        block = np.repeat(np.arange(len(best)), np.diff(self.first)) * self.blocks + self.item // BLOCK
+        # each term's largest score within a block of parts
+        self.blocks = n_parts // BLOCK + 1
+        block = np.repeat(np.arange(len(best)), np.diff(self.first)) * self.blocks + self.part // BLOCK
         keys, starts = np.unique(block, return_index=True)
-        self.block, self.block_score = keys % self.blocks, np.maximum.reduceat(self.score, starts) if n_items else np.zeros(0)
+        self.block, self.block_score = keys % self.blocks, np.maximum.reduceat(self.score, starts) if n_parts else np.zeros(0)
         self.block_first = np.searchsorted(keys, np.arange(len(best) + 1) * self.blocks)
         self.gram, self.gram_item, self.gram_answer = (np.concatenate(x) for x in zip(*shingles, strict=True)) if shingles else (np.zeros(0, _U),) * 3
         unique = np.unique(mix(self.gram ^ mix(self.gram_item.astype(_U))), return_index=True)[1]
         order = unique[np.argsort(self.gram[unique], kind="stable")]
         self.gram, self.gram_item, self.gram_answer = self.gram[order], self.gram_item[order].astype(np.int64), self.gram_answer[order].astype(bool)
-        self.sizes = [np.bincount(self.gram_item[flag], minlength=n_items) for flag in (~self.gram_answer, self.gram_answer)]
+        self.sizes = [np.bincount(self.gram_item[flag], minlength=len(self.ids)) for flag in (~self.gram_answer, self.gram_answer)]
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(self.terms & _U((1 << 20) - 1)).astype(np.int64)] = True
 
     def candidates(self, hashes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(passage, item) for all items whose score in a passage reaches the threshold.
+        """(passage, part) for all parts whose score in a passage reaches the threshold.
 
         ``place`` is the stride that each word is in; passage p has strides p and p + 1."""
         hit = np.flatnonzero(self.filter[(hashes & _U((1 << 20) - 1)).astype(np.int64)])
@@ -119,8 +126,8 @@ class ItemIndex:
         passage, term_of = keys >> 32, keys & 0xFFFFFFFF
         counts = self.first[term_of + 1] - self.first[term_of]
         at, passage = ragged(self.first[term_of], counts), np.repeat(passage, counts)
-        inside = open_[passage * self.blocks + self.item[at] // BLOCK]
-        found, own = np.unique(passage[inside] << 32 | self.item[at[inside]], return_inverse=True)
+        inside = open_[passage * self.blocks + self.part[at] // BLOCK]
+        found, own = np.unique(passage[inside] << 32 | self.part[at[inside]], return_inverse=True)
         good = np.bincount(own, self.score[at[inside]], minlength=len(found)) >= THRESHOLD
         return found[good] >> 32, found[good] & 0xFFFFFFFF
 
@@ -145,8 +152,8 @@ class ItemIndex:
                 first = np.cumsum(strides) - strides
                 text = words.text_of()
                 place = first[text] + (np.arange(len(text)) - words.first[text]) // STRIDE
-                passage, item = self.candidates(words.hashes, place)
-                pairs = np.unique((np.searchsorted(first, passage, "right") - 1) << 32 | item)
+                passage, part = self.candidates(words.hashes, place)
+                pairs = np.unique((np.searchsorted(first, passage, "right") - 1) << 32 | self.whole[part])
                 text, item = pairs >> 32, pairs & 0xFFFFFFFF
                 good = self.contained(text, item, words)
                 text, item = text[good], item[good]
@@ -160,14 +167,14 @@ def find_contaminated(documents: DataFrame, items: DataFrame, id_column: str = "
 
     ``items`` has item_id, question and answer.  Items of fewer than five words are
     too common to tell and are skipped.  Null text is empty; rows without an id are
-    searched too and come back with a null id.  An index holds ITEMS items at most;
-    a larger benchmark is searched index by index, so what each task gets is bounded."""
+    searched too and come back with a null id.  An index holds about PARTS parts of items;
+    a larger benchmark is searched index by index, so what each task gets is bounded by
+    that and by the longest item."""
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     items = items.select(F.col("item_id").cast("long"), *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("question", "answer")))
-    n, longest = items.agg(F.count("*"), F.max(F.length("question") + F.length("answer"))).first()
-    if n and longest > ITEM_CHARACTERS:
-        raise ValueError(f"an item has {longest} characters; an index takes items of {ITEM_CHARACTERS} at most")
-    shards = max(1, -(-2 * n // ITEMS)) if n > ITEMS else 1
+    parts = F.greatest(F.lit(1), F.floor((F.length("question") + F.length("answer")) / PART_CHARACTERS) - 1)
+    n = items.agg(F.sum(parts)).first()[0] or 0
+    shards = -(-2 * n // PARTS) if n > PARTS else 1
     found = None
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)) == shard) if shards > 1 else items
