@@ -85,5 +85,17 @@ def test_all_links_of_a_large_group_are_found(spark, monkeypatch):
     assert sum(abs(found[i] - n) for i, n in enumerate(links.tolist())) <= 1e-5 * links.sum()
 
 
+def test_short_texts_with_a_word_appended(spark):
+    """Made-up texts of 7 to 9 words, each with a copy that is one word longer."""
+    rows = []
+    for i in range(60):
+        words = [f"w{i}-{k}" for k in range(8 + i % 3)]
+        rows += [" ".join(words[:-1]), " ".join(words)]
+    expected = {i: i - 1 if i % 2 and alike(bag(rows[i - 1]), bag(rows[i])) >= 0.8 else i for i in range(len(rows))}
+    assert sum(i != k for i, k in expected.items()) == 40
+    documents = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in find_near_duplicates(documents).collect()} == expected
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -97,8 +97,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = [mix(s.raw(words.first[:-1], words.first[1:]) + np.diff(words.first).astype(_U)).view(np.int64) for s in (spans, other)]
             text, shingle, count = bags(words)
             weight = np.bincount(text, count, minlength=n)
-            # bags this small are similar only if they are equal: one band holds all
-            few = weight * (1 - SIMILARITY) < 1
+            # one shingle more makes bags this small unlike, so they are similar only if they
+            # are equal: one band holds all
+            few = weight < SIMILARITY * (weight + 1) - 1e-9
             large = ~few[text]
             points = signatures(text[large], shingle[large], count[large], n).view(_U).reshape(n, BANDS, ROWS)
             bands = np.zeros((n, BANDS), _U)
