@@ -1,9 +1,12 @@
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.session import run_folder
+from tierlake.streaming import jobs
 from tierlake.streaming.changes import apply_to_replica, run_change_stream
 
 SCHEMA = ("change_seq bigint, log_file string, log_position bigint, source_table string, op string, row_key bigint, "
@@ -45,3 +48,16 @@ def test_change_stream_restart_and_late_entries(spark):
     assert set(rep) == {2, 3, 7}
     assert rep[2].note == "y" and float(rep[2].fare_amount) == 4.0
     assert rep[3].note is None
+
+
+@pytest.mark.parametrize("job, table", [(jobs.apply_change_stream, "row_changes"), (jobs.stream_refine_trips, "trip_feed"),
+                                        (jobs.windowed_failure_alerts, "metric_points")])
+def test_a_table_written_anew_is_read_again(spark, small_dir, tmp_path, job, table):
+    rows = pq.read_table(f"{small_dir}/{table}.parquet")
+    pq.write_table(pq.read_table(f"{small_dir}/legacy_trips.parquet"), tmp_path / "legacy_trips.parquet")
+    results = []
+    half = list(range(0, len(rows), 2))
+    for chosen in (half, [*range(len(rows)), *half]):
+        pq.write_table(rows.take(chosen), tmp_path / f"{table}.parquet")
+        results.append(sorted(map(repr, job(spark, str(tmp_path)).collect())))
+    assert results[0] != results[1]

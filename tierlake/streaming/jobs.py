@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from tierlake.operators import reconcile as rc
 from tierlake.plans.trips import DROPOFF, PICKUP, SILVER_COLUMNS, TIME_COLUMNS, derive_trip_fields
-from tierlake.session import configure, lake_folder, run_folder
+from tierlake.session import configure, input_version, lake_folder, run_folder
 from tierlake.streaming import arrivals as ar
 from tierlake.streaming.changes import apply_to_replica, run_change_stream
 from tierlake.functions import exact_timestamp
 from tierlake.tables import FEED_COLUMNS, read_table, utc_timestamps
 
+
+def progress_folder(spark: SparkSession, data_dir: str, name: str, table: str) -> str:
+    """Where a stream over one table keeps its progress and output.  A restart resumes
+    there; a table that was written anew, whose file a stream wouldn't read again, gets
+    another folder and is read in full."""
+    return lake_folder(spark, data_dir, f"{name}-{input_version(spark, data_dir, [table])}")
+
+
 # --------------------------------------------------------------------------- change log
 
 
@@ -28,7 +36,7 @@ def replicate(spark: SparkSession, data_dir: str, root: str, max_files: int | No
 def apply_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source trip table kept in step with its change log."""
     configure(spark)
-    root = lake_folder(spark, data_dir, "replica")
+    root = progress_folder(spark, data_dir, "replica", "row_changes")
     state = replicate(spark, data_dir, root)
     replica = apply_to_replica(read_table(spark, data_dir, "legacy_trips"), state)
     replica.write.mode("overwrite").parquet(f"{root}/replica")
@@ -103,7 +111,7 @@ def run_refine_stream(spark: SparkSession, source_dir: str, root: str, glob: str
 def stream_refine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously clean the trip feed; returns the silver sink's rows."""
     configure(spark)
-    root = lake_folder(spark, data_dir, "stream-refine")
+    root = progress_folder(spark, data_dir, "stream-refine", "trip_feed")
     return run_refine_stream(spark, data_dir.rstrip("/"), root, glob="trip_feed.parquet")
 
 
@@ -136,7 +144,7 @@ def failures_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int)
 def windowed_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per minute window from the metric stream; alert on any."""
     configure(spark)
-    root = lake_folder(spark, data_dir, "failure-windows")
+    root = progress_folder(spark, data_dir, "failure-windows", "metric_points")
     ar.drain(spark, data_dir.rstrip("/"), f"{root}/checkpoint", lambda b, e: failures_batch(spark, root, b, e),
              glob="metric_points.parquet")
     return final_windows(spark, root)
