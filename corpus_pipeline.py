@@ -41,8 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark."""
     items = split_items(spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"))
-    leaks = find_contaminated(docs, items).select(F.col("doc_id").alias("_leak"))
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leak")), "left_anti")
+    return find_contaminated(docs, items).where(F.size("item_ids") == 0).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

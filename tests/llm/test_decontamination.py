@@ -2,9 +2,14 @@
 
 import random
 
+from tierlake.llm import decontamination
 from tierlake.llm.decontamination import find_contaminated, split_items
 
 
+def leaks(documents, items):
+    return {r.document.doc_id: r.item_ids for r in find_contaminated(documents, items).collect() if r.item_ids}
+
+
 def test_planted_items_are_found(spark):
     pick = random.Random(9)
     common = ["the", "of", "and", "to", "in"]
@@ -26,9 +31,9 @@ def test_planted_items_are_found(spark):
     rows += [(1000, None, "x"), (None, items[3][1], "x"), (0, rows[0][1], "x")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, item_id string").repartition(3)
     benchmark = split_items(spark.createDataFrame(items, "item_id long, text string"))
-    assert {r.doc_id: r.item_ids for r in find_contaminated(documents, benchmark).collect()} == expected | {None: [3]}
+    assert leaks(documents, benchmark) == expected | {None: [3]}
     assert find_contaminated(documents.where("false"), benchmark).collect() == []
-    assert find_contaminated(documents, benchmark.where("false")).collect() == []
+    assert leaks(documents, benchmark.where("false")) == {}
 
 
 def test_long_items_are_found(spark):
@@ -39,5 +44,12 @@ def test_long_items_are_found(spark):
     rows = [(i, f"{say(pick.randrange(200))} {question} {answer} {say(90)}") for i, question, answer in items]
     rows += [(100 + i, " ".join(question.split()[: len(question.split()) // 2])) for i, question, _ in items]
     benchmark = spark.createDataFrame(items, "item_id long, question string, answer string")
-    found = find_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
-    assert {r.doc_id: r.item_ids for r in found.collect()} == {i: [i] for i, _, _ in items}
+    assert leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark) == {i: [i] for i, _, _ in items}
+
+
+def test_rows_without_an_id_have_their_own_verdict(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PARTS", 2)  # several indexes
+    items = [(i, f"made up question {i} with some more words in it {i}", f"and answer number {i}") for i in range(5)]
+    rows = [(None, f"{items[3][1]} {items[3][2]}"), (None, "a clean text of more than five words"), (None, None)]
+    found = find_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert sorted((r.document.text or "", r.item_ids) for r in found.collect()) == sorted([(rows[0][1], [3]), (rows[1][1], []), ("", [])])

@@ -143,8 +143,10 @@ class ItemIndex:
         return good
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The task: (doc_id, text) to (doc_id, item_ids), for texts that have items."""
+        """The task: adds the items that each text has to its item_ids."""
         for batch in batches:
+            before = batch.column("item_ids")
+            rows, ids = [np.repeat(np.arange(batch.num_rows), before.value_lengths().to_numpy())], [before.flatten().to_numpy()]
             for row, _, data, offsets in text_slices(batch.column("text")):
                 words = Words(data, offsets)
                 lengths = np.diff(words.first)
@@ -156,32 +158,34 @@ class ItemIndex:
                 pairs = np.unique((np.searchsorted(first, passage, "right") - 1) << 32 | self.whole[part])
                 text, item = pairs >> 32, pairs & 0xFFFFFFFF
                 good = self.contained(text, item, words)
-                text, item = text[good], item[good]
-                has, starts = np.unique(text, return_index=True)
-                items = pa.ListArray.from_arrays(pa.array(np.append(starts, len(text)).astype(np.int32)), pa.array(self.ids[item]))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(has + row)), items], ["doc_id", "item_ids"])
+                rows.append(text[good] + row)
+                ids.append(self.ids[item[good]])
+            of = np.concatenate(rows)
+            limits = np.append(0, np.cumsum(np.bincount(of, minlength=batch.num_rows))).astype(np.int32)
+            items = pa.ListArray.from_arrays(pa.array(limits), pa.array(np.concatenate(ids)[np.argsort(of, kind="stable")]))
+            yield pa.RecordBatch.from_arrays([batch.column("document"), batch.column("text"), items], ["document", "text", "item_ids"])
 
 
-def find_contaminated(documents: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, item_ids) of the documents that hold items of a benchmark.
+def find_contaminated(documents: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:
+    """Every row (``document``: a struct of all columns) with item_ids, the items of a
+    benchmark that it holds.
 
     ``items`` has item_id, question and answer.  Items of fewer than five words are
-    too common to tell and are skipped.  Null text is empty; rows without an id are
-    searched too and come back with a null id.  An index holds about PARTS parts of items;
+    too common to tell and are skipped.  Null text is empty.  Each row
+    has its own verdict, also without an id or with a repeated one.  An index holds about PARTS parts of items;
     a larger benchmark is searched index by index, so what each task gets is bounded by
     that and by the longest item."""
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
+    found = documents.select(whole.alias("document"), F.col(f"`{text_column}`").cast("string").alias("text"), F.array().cast("array<long>").alias("item_ids"))
     items = items.select(F.col("item_id").cast("long"), *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("question", "answer")))
     parts = F.greatest(F.lit(1), F.floor((F.length("question") + F.length("answer")) / PART_CHARACTERS) - 1)
     n = items.agg(F.sum(parts)).first()[0] or 0
     shards = -(-2 * n // PARTS) if n > PARTS else 1
-    found = None
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)) == shard) if shards > 1 else items
         index = ItemIndex(sorted(tuple(r) for r in own.where("item_id is not null").collect()))
-        hits = texts.mapInArrow(index.search, "doc_id long, item_ids array<long>")
-        found = hits if found is None else found.union(hits)
-    return found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
+        found = found.mapInArrow(index.search, found.schema)
+    return found.select("document", F.array_sort(F.array_distinct("item_ids")).alias("item_ids"))
 
 
 def split_items(benchmark: DataFrame, text_column: str = "text") -> DataFrame:

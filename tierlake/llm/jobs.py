@@ -85,5 +85,4 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document holds."""
     documents = _table(spark, data_dir, "documents", "doc_id", "text")
     found = find_contaminated(documents, split_items(_table(spark, data_dir, "benchmark", "item_id", "text")))
-    items = F.coalesce("item_ids", F.array().cast("array<long>"))
-    return documents.select("doc_id").join(found, "doc_id", "left").select("doc_id", (F.size(items) > 0).alias("contaminated"), items.alias("item_ids"))
+    return found.select("document.doc_id", (F.size("item_ids") > 0).alias("contaminated"), "item_ids")
