@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from tierlake.llm.chat_format import chat_digests, format_chats
-from tierlake.llm.url_filter import judge_urls
+from tierlake.llm.url_filter import judge_urls, url_tokens
 
 #: Made-up turns, some of which imitate the template's marks and escapes.
 TURNS = [
@@ -51,3 +51,8 @@ def test_url_verdicts(spark):
     assert len(found) == pages.count()
     assert {r.page.url: (r.host, r.path, r.rule, r.verdict) for r in found if r.page.url in urls} == urls
     assert judge_urls(pages.where("false"), rules).collect() == []
+
+
+def test_all_parts_of_a_path_are_tokens(spark):
+    [row] = spark.range(1).select(url_tokens(F.lit("a.org"), F.lit("/en/news/2024/sport")).alias("tokens")).collect()
+    assert row.tokens == ["host:a", "host:org", "path:0", "path:en", "path:news", "path:sport", "top:org"]

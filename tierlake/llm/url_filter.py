@@ -44,9 +44,9 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """The words of the host, its last label, and the first two parts of the path."""
+    """The words of the host, its last label, and the parts of the path."""
     words = F.transform(F.split(host, "[.-]"), lambda w: F.concat(F.lit("host:"), w))
-    parts = F.transform(F.slice(F.split(path, "/"), 2, 2), lambda p: F.concat(F.lit("path:"), F.regexp_replace(p, "[0-9]+", "0")))
+    parts = F.transform(F.split(path, "/"), lambda p: F.concat(F.lit("path:"), F.regexp_replace(p, "[0-9]+", "0")))
     top = F.array(F.concat(F.lit("top:"), F.substring_index(host, ".", -1)))
     return F.array_sort(F.array_distinct(F.filter(F.concat(words, parts, top), lambda t: ~t.endswith(":"))))
 
