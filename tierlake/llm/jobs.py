@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tierlake.llm.decontamination import find_contaminated, split_items
 from tierlake.llm.host_quality import judge_documents
 from tierlake.llm.near_duplicates import find_near_duplicates
+from tierlake.llm.running_totals import running_totals
 from tierlake.llm.sentence_pieces import encode_documents
 from tierlake.llm.sharding import assign_shards
+from tierlake.llm.source_mixing import mix_sources
 from tierlake.llm.substring_dedup import remove_repeated_passages
 from tierlake.llm.suffix_dedup import remove_repeated_strings
 from tierlake.llm.token_counts import count_tokens
@@ -20,6 +22,8 @@ from tierlake.session import configure, lake_folder
 
 TOKEN_LIMIT = 1024
 SHARDS = 24
+#: Weights of the sources in code-point order, repeating; no source comes last.
+MIX_WEIGHTS = [1, 2, 3]
 #: Explicit URL rules.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -86,3 +90,14 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents", "doc_id", "text")
     found = find_contaminated(documents, split_items(_table(spark, data_dir, "benchmark", "item_id", "text")))
     return found.select("document.doc_id", (F.size("item_ids") > 0).alias("contaminated"), "item_ids")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, as large as the corpus."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    records = _table(spark, data_dir, "documents", "doc_id", "source", "text").select("doc_id", "source", words.alias("size"))
+    sources = _table(spark, data_dir, "documents", "source").distinct().withColumn("one", F.lit(1))
+    ranked = running_totals(sources, [F.col("source").isNull(), F.col("source")], "one", "rank")
+    weights = ranked.select("source", F.get(F.array(*map(F.lit, MIX_WEIGHTS)), ((F.col("rank") - 1) % len(MIX_WEIGHTS)).cast("int")).alias("weight"))
+    mixed = mix_sources(records, weights, ["doc_id"])
+    return mixed.select("record.doc_id", "size", "source_size", "target", (F.col("size") * F.size("finish_times")).cast("long").alias("taken"), "finish_times")
