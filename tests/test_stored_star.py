@@ -25,20 +25,13 @@ def test_merging_an_older_batch_again_changes_nothing(spark):
 
 def test_the_second_view_builds_nothing(spark, small_dir, monkeypatch):
     first = analytics.revenue_summary_job(spark, small_dir).collect()
-    monkeypatch.setattr(warehouse, "build_warehouse", lambda *a: pytest.fail("built again"))
+    monkeypatch.setattr(warehouse, "merge_new_days", lambda *a: pytest.fail("merged again"))
     assert analytics.revenue_summary_job(spark, small_dir).count() == len(first) > 0
     fact = warehouse.open_warehouse(spark, small_dir).fact(spark)
     mart = analytics.executive_mart_job(spark, small_dir)
     assert mart.select("trip_date").distinct().count() == fact.select("trip_date").distinct().count()
 
 
-def test_the_merge_runs_on_each_call(spark, small_dir):
-    stored = warehouse.open_warehouse(spark, small_dir).fact(spark)
-    merged = warehouse.merge_trip_fact(spark, small_dir)
-    assert not set(merged.inputFiles()) & set(stored.inputFiles())
-    assert merged.count() == stored.count() > 0
-
-
 def test_a_failed_read_of_the_state_leaves_it_alone(spark):
     path = f"{run_folder(spark, 'state')}/broken"
     spark.range(3).write.parquet(path)  # state without the columns that a merge needs

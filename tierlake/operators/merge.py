@@ -127,3 +127,8 @@ def upsert_partitions(
         .parquet(table_path)
     )
     return touched
+
+
+def empty_partition(rows: DataFrame, table_path: str, column: str, value: object) -> None:
+    """Leaves a partition of a stored table, whose columns ``rows`` has, without rows."""
+    rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{table_path}/{column}={value}")

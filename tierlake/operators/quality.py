@@ -405,8 +405,9 @@ def quality_score(df: DataFrame, rules: Sequence[Rule] = TRIP_RULES, group_by: S
     validity (40%), graded A >= 90, B >= 80, C >= 70, else F.
 
     completeness = 100 - mean over columns of each column's NULL % rounded to 2
-    places; uniqueness = 100 - whole-row duplicate %; validity = % of rules
-    that pass.  A part with no input scores 100.
+    places; uniqueness = 100 - whole-row duplicate %, rounded alike; validity = % of
+    rules that pass.  A part with no input scores 100.  The overall score is taken
+    from the exact parts, which are rounded to 2 places only afterwards.
     """
     group_by = list(group_by)
     data_cols = [c for c in df.columns if c not in group_by]
@@ -427,7 +428,7 @@ def quality_score(df: DataFrame, rules: Sequence[Rule] = TRIP_RULES, group_by: S
     mean_null = sum(null_pcts[1:], null_pcts[0]) / F.lit(float(len(data_cols))) if data_cols else F.lit(0.0)
     completeness = F.when(rows > 0, F.greatest(F.lit(0.0), 100.0 - mean_null)).otherwise(100.0)
     uniqueness = F.when(
-        rows > 0, F.greatest(F.lit(0.0), 100.0 - (rows - F.col("_distinct")) / rows * 100.0)
+        rows > 0, F.greatest(F.lit(0.0), 100.0 - F.round((rows - F.col("_distinct")) / rows * 100.0, 2))
     ).otherwise(100.0)
     passed = [F.when(F.col(f"f{i}") == 0, 1).otherwise(0) for i in range(len(rules))]
     validity = (sum(passed[1:], passed[0]) / F.lit(float(len(rules))) * 100.0) if rules else F.lit(100.0)
@@ -440,7 +441,8 @@ def quality_score(df: DataFrame, rules: Sequence[Rule] = TRIP_RULES, group_by: S
         "overall_score",
         F.round(0.35 * F.col("completeness") + 0.25 * F.col("uniqueness") + 0.40 * F.col("validity"), 2),
     )
-    return scored.withColumn("grade", grade(F.col("overall_score")))
+    rounded = {part: F.round(part, 2) for part in ("completeness", "uniqueness", "validity")}
+    return scored.withColumns(rounded).withColumn("grade", grade(F.col("overall_score")))
 
 
 def grade(score: Column) -> Column:

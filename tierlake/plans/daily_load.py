@@ -1,27 +1,28 @@
-"""The batch flow end to end, safe to repeat.
+"""The batch flow end to end, safe to repeat, and the work on single landing days.
 
 land -> refine (silver) -> quality suite -> quarantine -> gate per landing
-date -> merge passing batches into the fact (touched partitions only) ->
-refresh the marts for touched dates -> load audit.
+date -> merge passing dates into the fact table -> refresh the marts for the trip
+dates they touch.
 
-Merging is repeatable: every passing batch is merged on each run, in landing
-order, so rows that land later on a known date are loaded too, and a rerun with
-the same input changes no table.
+Only landing dates whose rows are new or have changed are gated and merged, so a
+rerun with the same input changes no table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.operators import quality as q
-from tierlake.operators.merge import replay_upserts, upsert_partitions
+from tierlake.operators.merge import empty_partition, replay_upserts
 from tierlake.plans import analytics as an
 from tierlake.plans import warehouse as wh
+from tierlake.plans.fact_table import BATCH, REFUSED, FactTable, day_digests, rows_landed_on
 from tierlake.plans.quality_runs import EXECUTION_ID, QUARANTINED_AT, write_split
-from tierlake.plans.trips import landing_date, refine, successful_feed, write_silver
+from tierlake.plans.trips import refine, successful_feed, write_silver
 from tierlake.session import configure, path_exists, run_folder
 from tierlake.sources.landing import land_feed, require_landed
 from tierlake.tables import read_table
@@ -37,91 +38,82 @@ class LoadPaths:
         return f"{self.root}/{name}"
 
 
-def refresh_marts(spark: SparkSession, fact_path: str, root: str, dates: list) -> None:
+def refresh_marts(fact: DataFrame, root: str, dates: list[date]) -> None:
     """Recompute the executive and geographic marts for the given trip dates
     only, reading just those fact partitions."""
-    if not dates:
-        return
-    fact = spark.read.parquet(fact_path).filter(F.col("trip_date").isin(dates))
+    rows = fact.where(F.col("trip_date").isin(dates))
+    left = {r[0] for r in rows.select("trip_date").distinct().collect()}
     for name, build in an.MART_BUILDERS.items():
-        an.store_mart(build(fact.select(*wh.FACT_COLUMNS)), f"{root}/{name}", an.MART_SORT[name])
+        mart = build(rows)
+        if left:
+            an.store_mart(mart, f"{root}/{name}", an.MART_SORT[name])
+        for day in set(dates) - left:
+            empty_partition(mart, f"{root}/{name}", "trip_date", day)
 
 
-def run_daily_loads(spark: SparkSession, data_dir: str, root: str, threshold: float = GATE_THRESHOLD) -> LoadPaths:
-    """Run every stage over the feed's pending landing dates; returns where
-    each table is stored."""
+def stored_mart(fact: DataFrame, root: str, name: str) -> DataFrame:
+    """A mart as stored; before the first load, the empty mart of an empty fact."""
+    empty = an.MART_BUILDERS[name](fact.limit(0))
+    if not path_exists(fact.sparkSession, f"{root}/{name}"):
+        return empty
+    return fact.sparkSession.read.schema(empty.schema).parquet(f"{root}/{name}").select(*empty.columns)
+
+
+def run_daily_loads(spark: SparkSession, data_dir: str, root: str, threshold: float = GATE_THRESHOLD) -> FactTable:
+    """Run every stage over the feed; returns the fact table, with the marts beside it.
+
+    A landing date passes the gate if its silver rows score at least the threshold."""
     configure(spark)
     p = LoadPaths(root)
+    table = FactTable(spark, root)
     feed = read_table(spark, data_dir, "trip_feed")
     manifests = read_table(spark, data_dir, "feed_manifests")
 
     require_landed(land_feed(feed, p.landing))
     landed = spark.read.parquet(f"{p.landing}/rows").select(*feed.columns)
-    ok = successful_feed(landed, manifests)
-    write_silver(refine(ok), p.silver)
+    write_silver(refine(successful_feed(landed, manifests)), p.silver)
 
     rules = q.run_suite(landed, q.TRIP_RULES).withColumn("execution_id", F.lit(EXECUTION_ID))
     rules.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("execution_id").json(
         p.quality_rules)
     write_split(q.quarantine_split(landed, q.TRIP_RULES, EXECUTION_ID, QUARANTINED_AT), p.quarantine)
 
-    scores = wh.batch_scores(landed)
-    scores.withColumn("loaded", F.col("overall_score") >= threshold).write.mode("overwrite").parquet(p.gate)
-    gate = spark.read.parquet(p.gate)
-
-    silver_b = refine(ok.withColumn(wh.BATCH, landing_date()), batch_keys=[wh.BATCH])
-    wh.store_dimensions(spark, wh.build_dimensions(spark, data_dir, silver_b), p.dims)
-    d = wh.Dimensions(*[spark.read.parquet(f"{p.dims}/{n}") for n in (
-        "dim_date", "dim_vendor", "dim_payment_type", "dim_rate_code", "dim_location", "dim_customer")])
-
-    passing = gate.filter("loaded").select(wh.BATCH)
-    batches = wh.batch_fact_rows(landed, manifests, d, scores).join(passing, wh.BATCH, "left_semi")
-    batches.write.mode("overwrite").parquet(p.pending)
-    pending = spark.read.parquet(p.pending)
-
-    touched = upsert_partitions(spark, p.fact, pending, wh.FACT_KEY, wh.BATCH, wh.FACT_UPDATE_COLUMNS,
-                                "trip_date", target_order=F.to_date("batch_id", "yyyyMMdd"))
-    refresh_marts(spark, p.fact, root, touched)
-
-    if touched:
-        audit = wh.load_audit(landed.join(passing, landing_date() == F.col(wh.BATCH), "left_semi"), pending)
-        audit.write.mode("overwrite").parquet(p.load_audit)
-    return p
+    pending = table.pending(day_digests(landed, manifests))
+    if not pending:
+        return table
+    new = run_folder(spark, "gate")
+    rows = rows_landed_on(landed, pending)
+    wh.batch_silver(rows, manifests).write.parquet(new)
+    silver = spark.read.parquet(new)
+    (wh.batch_scores(silver).withColumn("loaded", F.col("overall_score") >= threshold).coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(p.gate))
+    passed = {r[0] for r in spark.read.parquet(p.gate).where(F.col("loaded") & F.col(BATCH).isin(list(pending))).select(BATCH).collect()}
+    passing = {day: digest for day, digest in pending.items() if day in passed}
+    if passing:
+        batches = wh.batch_fact_rows(silver.where(F.col(BATCH).isin(list(passing))), wh.master_dimensions(spark, data_dir), wh.batch_scores(rows))
+        table.merge(batches, passing)
+        refresh_marts(table.rows(), root, table.touched_by(*passing))
+    if len(passing) < len(pending):
+        table.note(REFUSED, {day: digest for day, digest in pending.items() if day not in passing})
+    return table
 
 
 def daily_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole flow twice (the second run must change nothing) and
-    return the executive mart as stored."""
-    root = run_folder(spark, "daily")
-    run_daily_loads(spark, data_dir, root)
-    p = run_daily_loads(spark, data_dir, root)
-    return stored_mart(spark, p, "executive_mart")
-
-
-def stored_mart(spark: SparkSession, p: LoadPaths, name: str) -> DataFrame:
-    """A mart as stored; when no batch has loaded yet, the (empty) mart of
-    the empty fact."""
-    empty_fact = spark.read.parquet(p.pending).select(*wh.FACT_COLUMNS).limit(0)
-    cols = an.MART_BUILDERS[name](empty_fact).columns
-    path = f"{p.root}/{name}"
-    if path_exists(spark, path):
-        return spark.read.parquet(path).select(*cols)
-    return an.MART_BUILDERS[name](empty_fact)
+    """Run the whole flow and return the executive mart as stored."""
+    table = run_daily_loads(spark, data_dir, run_folder(spark, "daily"))
+    return stored_mart(table.rows(), table.root, "executive_mart")
 
 
 def refresh_analytics_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every batch, refreshing the marts for touched dates only, publish
     the eight views and report per trip date the rows of each mart and of the
     fact with the day's revenue."""
-    root = run_folder(spark, "marts")
-    p = run_daily_loads(spark, data_dir, root, threshold=float("-inf"))
-    fact = spark.read.parquet(p.fact)
-    an.publish_views(spark, wh.Warehouse(root, p.fact, wh.Dimensions(*[
-        spark.read.parquet(f"{p.dims}/{n}") for n in (
-            "dim_date", "dim_vendor", "dim_payment_type", "dim_rate_code", "dim_location", "dim_customer")])))
-    ex = stored_mart(spark, p, "executive_mart").groupBy("trip_date").agg(
+    table = run_daily_loads(spark, data_dir, run_folder(spark, "marts"), threshold=float("-inf"))
+    fact = table.rows()
+    an.publish_views(spark, wh.Warehouse(table.root, table.fact_path, wh.with_calendar(wh.master_dimensions(spark, data_dir), fact, table.root)))
+    ex = stored_mart(fact, table.root, "executive_mart").groupBy("trip_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("executive_rows"))
-    geo = stored_mart(spark, p, "geographic_mart").groupBy("trip_date").agg(
+    geo = stored_mart(fact, table.root, "geographic_mart").groupBy("trip_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("geographic_rows"))
     facts = fact.groupBy("trip_date").agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
                                           F.sum("total_amount").alias("gross_revenue"))
@@ -130,6 +122,35 @@ def refresh_analytics_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         "trip_date", "executive_rows", "geographic_rows", "fact_rows", "gross_revenue")
 
 
+# --------------------------------------------------------------------------- single landing days
+
+
+def merge_trip_day(spark: SparkSession, data_dir: str, landing_day: date | None = None) -> DataFrame:
+    """Merges one landing day, by default the latest with trips, into the stored fact table.
+
+    Returns a row per trip of the day: whether it was inserted or updated, and its tip,
+    total and batch before and after.  Earlier days are merged first if they are
+    missing.  A day merged before changes nothing and gives the same report."""
+    table = wh.open_fact_table(spark, data_dir)
+    wh.merge_new_days(spark, data_dir, table, landing_day)
+    return table.day_report(landing_day or table.last_day())
+
+
+def withdraw_landing(spark: SparkSession, data_dir: str, landing_day: date | None = None) -> DataFrame:
+    """Takes a landing day, by default the second-latest with trips, out of a fact table.
+
+    Works on a copy of the lake's table, whose own rows stay.  Returns the fact rows that
+    are removed or altered, with tip, total and batch before and after."""
+    source = wh.open_fact_table(spark, data_dir)
+    wh.merge_new_days(spark, data_dir, source)
+    day = landing_day or source.last_day(before=source.last_day())
+    table = source.copy(run_folder(spark, "withdrawn"))
+    refresh_marts(table.rows(), table.root, [r[0] for r in table.rows().select("trip_date").distinct().collect()])
+    report = table.withdraw(day)
+    refresh_marts(table.rows(), table.root, table.touched_by(*filter(None, [day])))
+    return report
+
+
 # --------------------------------------------------------------------------- flat table
 
 FLAT_COLUMNS = [
@@ -142,7 +163,7 @@ WIDEN = {"VendorID", "passenger_count", "RatecodeID", "PULocationID", "DOLocatio
 
 
 def flat_rows(silver: DataFrame) -> DataFrame:
-    return silver.select(wh.BATCH, *[F.col(c).cast("bigint").alias(c) if c in WIDEN else F.col(c) for c in FLAT_COLUMNS])
+    return silver.select(BATCH, *[F.col(c).cast("bigint").alias(c) if c in WIDEN else F.col(c) for c in FLAT_COLUMNS])
 
 
 def upsert_flat_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,10 +172,9 @@ def upsert_flat_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     feed = read_table(spark, data_dir, "trip_feed")
     manifests = read_table(spark, data_dir, "feed_manifests")
-    silver = refine(successful_feed(feed, manifests).withColumn(wh.BATCH, landing_date()), batch_keys=[wh.BATCH])
-    rows = flat_rows(silver)
+    rows = flat_rows(wh.batch_silver(feed, manifests))
     others = [c for c in FLAT_COLUMNS if c not in FLAT_KEY]
-    final = replay_upserts(rows, FLAT_KEY, wh.BATCH, others, null_keys_never_match=True).select(*FLAT_COLUMNS)
+    final = replay_upserts(rows, FLAT_KEY, BATCH, others, null_keys_never_match=True).select(*FLAT_COLUMNS)
     path = run_folder(spark, "fact_trips")
     final.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -6,15 +6,14 @@ joined without a broadcast hint, so the planner picks a shuffle join unless
 its measured size fits the broadcast threshold.
 
 Fact loads run per landing date.  Each batch is refined on its own rows,
-mapped to fact rows and upserted on ``(trip_key, trip_date)``; a match
-updates only the measures and load lineage.  The whole sequence of batches
-is replayed as one aggregate (:func:`tierlake.operators.merge.replay_upserts`),
-which equals merging them one by one.
+mapped to fact rows and merged into the stored table
+(:mod:`tierlake.plans.fact_table`), which only reads the days it lacks.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from pyspark.sql import types as T
 
 from tierlake.functions import date_key, key_time_text, md5_key
 from tierlake.operators import dimensions as dims
-from tierlake.operators.merge import replay_upserts, upsert_partitions
 from tierlake.operators.quality import TRIP_RULES, quality_score
+from tierlake.plans.fact_table import BATCH, FACT_COLUMNS, FACT_KEY, FactTable, day_digests, rows_landed_on, write_fact
 from tierlake.plans.trips import DROPOFF, PICKUP, landing_date, refine, successful_feed
 from tierlake.session import configure, input_version, lake_folder, path_exists, run_folder
 from tierlake.tables import FEED_COLUMNS, read_table
@@ -66,24 +65,6 @@ UNKNOWN_LABELS = {
     "dim_customer": "CUST_UNKNOWN",
 }
 
-#: Fact columns, in table order.
-FACT_COLUMNS = [
-    "trip_key", "trip_id", "vendor_key", "payment_type_key", "rate_code_key",
-    "pickup_location_key", "dropoff_location_key", "customer_key", "pickup_date_key",
-    "dropoff_date_key", "trip_date", "pickup_datetime", "dropoff_datetime", "passenger_count",
-    "trip_distance", "fare_amount", "extra_amount", "mta_tax", "tip_amount", "tolls_amount",
-    "improvement_surcharge", "total_amount", "trip_duration_minutes", "tip_percentage",
-    "average_speed_mph", "weekend_flag", "peak_hour_flag", "load_timestamp", "batch_id",
-    "source_execution_id", "source_manifest", "data_quality_score",
-]
-FACT_KEY = ["trip_key", "trip_date"]
-#: Columns a fact merge overwrites on a match; all others keep their first value.
-FACT_UPDATE_COLUMNS = [
-    "passenger_count", "trip_distance", "fare_amount", "extra_amount", "mta_tax", "tip_amount",
-    "tolls_amount", "improvement_surcharge", "total_amount", "trip_duration_minutes",
-    "tip_percentage", "average_speed_mph", "load_timestamp", "batch_id", "data_quality_score",
-]
-
 HISTORY = [
     T.StructField("effective_from", T.TimestampType()),
     T.StructField("effective_to", T.TimestampType()),
@@ -388,12 +369,9 @@ def to_fact_rows(silver: DataFrame, d: Dimensions, lineage: dict[str, Column]) -
 # --------------------------------------------------------------------------- batches
 
 
-BATCH = "landing_date"
-
-
-def batch_scores(feed: DataFrame) -> DataFrame:
-    """Quality score of each landing date's raw rows (all of them)."""
-    per_day = feed.withColumn(BATCH, landing_date())
+def batch_scores(rows: DataFrame) -> DataFrame:
+    """Quality score of each landing date's rows, over all their columns."""
+    per_day = rows if BATCH in rows.columns else rows.withColumn(BATCH, landing_date())
     return quality_score(per_day, TRIP_RULES, group_by=[BATCH]).select(BATCH, "overall_score")
 
 
@@ -403,18 +381,13 @@ def batch_silver(feed: DataFrame, manifests: DataFrame) -> DataFrame:
     return refine(ok, batch_keys=[BATCH])
 
 
-def batch_fact_rows(feed: DataFrame, manifests: DataFrame, d: Dimensions, scores: DataFrame | None = None,
-                    silver: DataFrame | None = None) -> DataFrame:
-    """Fact rows of every landing-date batch, with ``landing_date`` kept as
-    the batch order."""
-    ok = successful_feed(feed, manifests).withColumn(BATCH, landing_date())
-    if silver is None:
-        silver = refine(ok, batch_keys=[BATCH])
-    loaded_at = ok.groupBy(BATCH).agg(F.max("ingested_at").alias("_load_ts"))
-    if scores is None:
-        scores = batch_scores(feed)
+def batch_fact_rows(silver: DataFrame, d: Dimensions, scores: DataFrame) -> DataFrame:
+    """Fact rows of landing-date batches, with ``landing_date`` kept as the batch order.
+
+    ``silver`` should be stored, as it is read twice; ``scores`` rate the dates' raw rows."""
+    loaded_at = silver.groupBy(BATCH).agg(F.max("ingested_at").alias("_load_ts"))
     # One row per landing date on both sides: bounded by the calendar.
-    silver = silver.join(F.broadcast(loaded_at), BATCH, "left").join(F.broadcast(scores), BATCH, "left")
+    rated = silver.join(F.broadcast(loaded_at), BATCH).join(F.broadcast(scores), BATCH, "left")
     lineage = {
         "load_timestamp": F.col("_load_ts"),
         "batch_id": F.date_format(F.col(BATCH), "yyyyMMdd"),
@@ -422,12 +395,7 @@ def batch_fact_rows(feed: DataFrame, manifests: DataFrame, d: Dimensions, scores
         "source_manifest": F.lit(None).cast("string"),
         "data_quality_score": F.col("overall_score").cast("double"),
     }
-    return to_fact_rows(silver, d, lineage)
-
-
-def merged_fact(batches: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """The fact table after upserting every batch in landing-date order."""
-    return replay_upserts(batches, FACT_KEY, BATCH, FACT_UPDATE_COLUMNS, target=target).select(*FACT_COLUMNS)
+    return to_fact_rows(rated, d, lineage).drop("overall_score", "_load_ts")
 
 
 def load_audit(feed: DataFrame, batches: DataFrame) -> DataFrame:
@@ -448,23 +416,6 @@ def load_audit(feed: DataFrame, batches: DataFrame) -> DataFrame:
     ).orderBy("batch_id")
 
 
-def write_fact(fact: DataFrame, path: str) -> None:
-    """Store the fact by ``trip_date``, replacing only the dates present.
-
-    Rows are range-partitioned on (trip_date, trip_key): each writer task
-    holds a contiguous run of days, so the file count stays near the task
-    count plus the day count, and a large day is split over several tasks.
-    """
-    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        fact.repartitionByRange(n, "trip_date", "trip_key").sortWithinPartitions("trip_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trip_date")
-        .parquet(path)
-    )
-
-
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
@@ -491,45 +442,86 @@ def store_dimensions(spark: SparkSession, d: Dimensions, root: str) -> Dimension
                       out["dim_location"], out["dim_customer"])
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Dimensions, then every landing-date batch merged into the fact table."""
+#: Tables that the dimensions are made from; fact rows hold keys that refer to them.
+MASTER_TABLES = ["taxi_zones", "fleet_operators", "rider_snapshots"]
+#: The input tables that the star is made from.
+STAR_INPUTS = ["trip_feed", "feed_manifests", *MASTER_TABLES]
+
+
+def master_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
+    """The stored dimensions of the present master tables; built if those have changed.
+
+    The calendar among them covers the default years; :func:`open_warehouse` adds trip dates."""
+    root = lake_folder(spark, data_dir, f"dimensions-{input_version(spark, data_dir, MASTER_TABLES)}")
+    names = ["dim_date", "dim_vendor", "dim_payment_type", "dim_rate_code", "dim_location", "dim_customer"]
+    if not path_exists(spark, f"{root}/{names[-1]}/_SUCCESS"):
+        no_trips = spark.createDataFrame([], f"{PICKUP} timestamp, {DROPOFF} timestamp")
+        store_dimensions(spark, build_dimensions(spark, data_dir, no_trips), root)
+    return Dimensions(*[spark.read.parquet(f"{root}/{name}") for name in names])
+
+
+def merge_new_days(spark: SparkSession, data_dir: str, table: FactTable, upto: date | None = None) -> None:
+    """Merges every landing day that the stored fact table lacks, or knows with other rows.
+
+    Only those days' trips are cleaned and mapped.  The last of them is merged by itself,
+    so that what it changes is reported; a long backlog before it goes in as one."""
+    feed, manifests = read_table(spark, data_dir, "trip_feed"), read_table(spark, data_dir, "feed_manifests")
+    digests = {day: digest for day, digest in day_digests(feed, manifests).items() if upto is None or day <= upto}
+    pending = table.pending(digests)
+    if not pending:
+        return
+    root = run_folder(spark, "new-days")
+    rows = rows_landed_on(feed, pending)
+    batch_silver(rows, manifests).write.parquet(f"{root}/silver")
+    silver = spark.read.parquet(f"{root}/silver")
+    batch_fact_rows(silver, master_dimensions(spark, data_dir), batch_scores(rows)).write.parquet(f"{root}/batches")
+    batches = spark.read.parquet(f"{root}/batches")
+    last = batches.agg(F.max(BATCH)).first()[0]
+    backlog = {day: digest for day, digest in pending.items() if not last or day < last}
+    if backlog:
+        table.merge(batches.where(F.col(BATCH).isin(list(backlog))), backlog)
+    if last:
+        table.merge(batches.where(F.col(BATCH) == F.lit(last)), {last: pending[last]}, report=True)
+    empty = {day: digest for day, digest in pending.items() if last and day > last}
+    if empty:
+        table.merge(batches.where("false"), empty)
+
+
+def open_fact_table(spark: SparkSession, data_dir: str, name: str = "trip-fact") -> FactTable:
+    """A stored fact table of a data folder, by name.  Its keys refer to the master tables,
+    so it is begun anew when those change."""
     configure(spark)
-    root = run_folder(spark, "warehouse")
-    feed = read_table(spark, data_dir, "trip_feed")
-    manifests = read_table(spark, data_dir, "feed_manifests")
-    batch_silver(feed, manifests).write.mode("overwrite").parquet(f"{root}/silver_batches")
-    silver_all = spark.read.parquet(f"{root}/silver_batches")
-    d = store_dimensions(spark, build_dimensions(spark, data_dir, silver_all), root)
-    batches = batch_fact_rows(feed, manifests, d, silver=silver_all)
-    fact_path = f"{root}/fact_taxi_trips"
-    write_fact(merged_fact(batches), fact_path)
-    return Warehouse(root, fact_path, d)
+    return FactTable(spark, lake_folder(spark, data_dir, f"{name}-{input_version(spark, data_dir, MASTER_TABLES)}"))
 
 
-#: The input tables that the star is made from.
-STAR_INPUTS = ["trip_feed", "feed_manifests", "taxi_zones", "fleet_operators", "rider_snapshots"]
+def with_calendar(d: Dimensions, fact: DataFrame, folder: str) -> Dimensions:
+    """The dimensions with a stored calendar that covers all trips."""
+    trips = fact.select(F.col("pickup_datetime").alias(PICKUP), F.col("dropoff_datetime").alias(DROPOFF))
+    path = f"{folder}/calendar"
+    if not path_exists(fact.sparkSession, f"{path}/_SUCCESS"):
+        seeded, _ = seed_unknown(fact.sparkSession, {"dim_date": dims.date_dimension(fact.sparkSession, trip_dates(trips))})
+        seeded["dim_date"].write.mode("overwrite").parquet(path)
+    return replace(d, date=fact.sparkSession.read.parquet(path))
 
 
 def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The stored star of a data folder; built first if its input has changed.
-
-    A record of where it lies is written last, so an unfinished build is never read."""
-    configure(spark)
-    record = lake_folder(spark, data_dir, f"star-{input_version(spark, data_dir, STAR_INPUTS)}")
-    if not path_exists(spark, f"{record}/_SUCCESS"):
-        built = build_warehouse(spark, data_dir)
-        spark.createDataFrame([(built.root, built.fact_path)], "root string, fact_path string").coalesce(1).write.mode("append").parquet(record)
-    root, fact_path = spark.read.parquet(record).orderBy("root").first()
-    names = ["dim_date", "dim_vendor", "dim_payment_type", "dim_rate_code", "dim_location", "dim_customer"]
-    return Warehouse(root, fact_path, Dimensions(*[spark.read.parquet(f"{root}/{n}") for n in names]))
+    """The stored star of a data folder, with all landing days merged."""
+    table = open_fact_table(spark, data_dir)
+    # the calendar is written last: with it, the star is complete for this input
+    version = f"{table.root}/{input_version(spark, data_dir, STAR_INPUTS)}"
+    if not path_exists(spark, f"{version}/calendar/_SUCCESS"):
+        merge_new_days(spark, data_dir, table)
+    return Warehouse(table.root, table.fact_path, with_calendar(master_dimensions(spark, data_dir), table.rows(), version))
 
 
 # --------------------------------------------------------------------------- jobs
 
 
 def merge_trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip fact after upserting every landing-date batch."""
-    return build_warehouse(spark, data_dir).fact(spark)
+    """The stored trip fact after merging every landing day that it lacked."""
+    table = open_fact_table(spark, data_dir)
+    merge_new_days(spark, data_dir, table)
+    return table.rows()
 
 
 def load_fact_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -554,15 +546,9 @@ def load_fact_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, inserted, updated and rejected per fact-load batch."""
-    configure(spark)
-    root = run_folder(spark, "audit")
-    feed = read_table(spark, data_dir, "trip_feed")
-    manifests = read_table(spark, data_dir, "feed_manifests")
-    silver_all = refine(successful_feed(feed, manifests).withColumn(BATCH, landing_date()), batch_keys=[BATCH])
-    d = store_dimensions(spark, build_dimensions(spark, data_dir, silver_all), root)
-    batches = batch_fact_rows(feed, manifests, d)
-    batches.write.mode("overwrite").parquet(f"{root}/batches")
-    return load_audit(feed, spark.read.parquet(f"{root}/batches"))
+    table = open_fact_table(spark, data_dir)
+    merge_new_days(spark, data_dir, table)
+    return load_audit(read_table(spark, data_dir, "trip_feed"), table.deliveries())
 
 
 def quality_gated_load(spark: SparkSession, data_dir: str, threshold: float = 70.0) -> DataFrame:
@@ -570,22 +556,21 @@ def quality_gated_load(spark: SparkSession, data_dir: str, threshold: float = 70
     table; the others leave it untouched.  Returns the score of each date, whether it
     was loaded, and its silver rows if it was."""
     configure(spark)
+    root = run_folder(spark, "gated")
     feed = read_table(spark, data_dir, "trip_feed")
     manifests = read_table(spark, data_dir, "feed_manifests")
-    scores = batch_scores(feed)
-    silver = refine(successful_feed(feed, manifests).withColumn(BATCH, landing_date()), batch_keys=[BATCH])
-    counts = silver.groupBy(BATCH).agg(F.count(F.lit(1)).alias("_rows"))
-    passing = scores.filter(F.col("overall_score") >= F.lit(threshold)).select(BATCH)
-    if not passing.isEmpty():
-        batches = batch_fact_rows(feed, manifests, open_warehouse(spark, data_dir).dims, scores, silver)
-        path = f"{run_folder(spark, 'gated')}/fact_taxi_trips"
-        upsert_partitions(spark, path, batches.join(passing, BATCH, "left_semi"), FACT_KEY, BATCH, FACT_UPDATE_COLUMNS,
-                          "trip_date", target_order=F.to_date("batch_id", "yyyyMMdd"))
-    out = scores.join(counts, BATCH, "left")
-    loaded = F.col("overall_score") >= F.lit(threshold)
+    batch_scores(feed).write.parquet(f"{root}/scores")
+    scores = spark.read.parquet(f"{root}/scores").withColumn("loaded", F.col("overall_score") >= F.lit(threshold))
+    passing = [r[0] for r in scores.where("loaded").select(BATCH).collect()]  # one row a day
+    batch_silver(rows_landed_on(feed, passing), manifests).write.parquet(f"{root}/silver")
+    silver = spark.read.parquet(f"{root}/silver")
+    if passing:
+        batches = batch_fact_rows(silver, master_dimensions(spark, data_dir), scores.drop("loaded"))
+        FactTable(spark, f"{root}/fact").merge(batches, dict.fromkeys(passing, ""))
+    out = scores.join(silver.groupBy(BATCH).agg(F.count(F.lit(1)).alias("_rows")), BATCH, "left")
     return out.select(
         F.date_format(BATCH, "yyyyMMdd").alias("batch_id"),
         F.col("overall_score").alias("score"),
-        loaded.alias("loaded"),
-        F.when(loaded, F.coalesce(F.col("_rows"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
+        "loaded",
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("rows_loaded"),
     ).orderBy("batch_id")
