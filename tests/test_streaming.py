@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from small_lake import trip, write_lake
 from tierlake.session import run_folder
-from tierlake.streaming import jobs
+from tierlake.streaming import arrivals as ar, jobs
 from tierlake.streaming.changes import apply_to_replica, run_change_stream
 
 SCHEMA = ("change_seq bigint, log_file string, log_position bigint, source_table string, op string, row_key bigint, "
@@ -61,3 +62,55 @@ def test_a_table_written_anew_is_read_again(spark, small_dir, tmp_path, job, tab
         pq.write_table(rows.take(chosen), tmp_path / f"{table}.parquet")
         results.append(sorted(map(repr, job(spark, str(tmp_path)).collect())))
     assert results[0] != results[1]
+
+
+def _arrive(spark, folder, rows):
+    rows.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_trips_are_cleaned_as_they_arrive(spark):
+    trips = [
+        trip("01-02 10:00", "01-03"),
+        trip("01-02 10:00", "01-04", total=99.0),  # the same trip again
+        trip("11-05 10:00", "01-04"),  # a pickup ten months after its arrival, which must not count
+        trip("01-03 10:00", "01-05"), trip("01-03 11:00", "01-05", distance=0.0),
+        trip("04-01 10:00", "04-02"),
+        trip("02-16 10:00", "04-03"), trip("02-16 09:00", "04-03"),  # the second is late: over 45 days before April 1, 10:00
+        trip("01-02 10:00", "04-04"), trip("02-20 10:00", "04-04", rider="R2"), trip("02-16 10:00", "04-04", total=7.0),
+    ]
+    feed = spark.read.parquet(f"{write_lake(spark, trips)}/trip_feed.parquet")
+    stepwise, root = run_folder(spark, "arriving"), run_folder(spark, "refined")
+    landings = [["2024-01-03", "2024-01-04"], ["2024-01-05"], ["2024-04-02", "2024-04-03"], ["2024-04-04"]]
+    for days in landings:
+        _arrive(spark, stepwise, feed.where(F.to_date("ingested_at").cast("string").isin(days)))
+        found = jobs.run_refine_stream(spark, stepwise, root)
+    whole, other = run_folder(spark, "arrived"), run_folder(spark, "refined")
+    _arrive(spark, whole, feed)
+    at_once = jobs.run_refine_stream(spark, whole, other)
+    expected = [("2024-01-02 10:00:00", 20.0), ("2024-01-03 10:00:00", 20.0), ("2024-02-16 10:00:00", 20.0), ("2024-02-20 10:00:00", 20.0),
+                ("2024-04-01 10:00:00", 20.0), ("2024-11-05 10:00:00", 20.0)]
+    for result in (found, at_once):
+        assert sorted((str(r.tpep_pickup_datetime), r.total_amount) for r in result.collect()) == expected
+    bad = spark.read.parquet(f"{root}/quarantine").collect()
+    assert [r._failed_checks for r in bad] == [["positive_distance"]]
+
+
+def test_windows_leave_the_stream_once(spark):
+    def sample(ts, received, text="failed "):
+        return ("pipeline_status", f"2024-01-{ts}", text, f"2024-01-{received}")
+
+    parts = [
+        [sample("01 10:00:10", "01 10:01:00"), sample("01 10:00:50", "01 10:01:00"), sample("01 10:05:00", "01 10:06:00")],
+        [sample("03 09:00:00", "03 09:00:01", "SUCCESS"), sample("01 10:00:20", "03 09:00:02"), sample("02 10:00:00", "03 09:00:02")],
+        [sample("03 08:59:59", "03 10:00:00"), sample("09 00:00:00", "09 00:00:00", "SUCCESS")],
+    ]
+    folder, root, emitted = run_folder(spark, "samples"), run_folder(spark, "windows"), []
+    for part in parts:
+        rows = spark.createDataFrame(part, "metric_name string, ts string, value_text string, received_at string")
+        _arrive(spark, folder, rows.withColumns({c: F.to_timestamp(c) for c in ("ts", "received_at")}))
+        ar.drain(spark, folder, f"{root}/checkpoint", lambda b, e: jobs.on_time_failures(spark, root, b, e))
+        result = jobs.count_windows(spark, root)
+        emitted.append(spark.read.parquet(f"{root}/windows").count())
+    assert sorted((str(r.window_start), r.failures) for r in result.collect()) == [
+        ("2024-01-01 10:00:00", 2), ("2024-01-01 10:05:00", 1), ("2024-01-02 10:00:00", 1), ("2024-01-03 08:59:00", 1)]
+    assert emitted == [0, 2, 4]

@@ -19,10 +19,11 @@ from tierlake.session import path_exists
 EPOCH = "batch_epoch"
 
 
-def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Write one batch's rows under ``batch_epoch=<epoch>``, replacing a replay."""
+def write_epoch(df: DataFrame, path: str, epoch: int, *partitions: str) -> None:
+    """Write one batch's rows under ``batch_epoch=<epoch>``, replacing a replay.  Further
+    ``partitions`` let later batches read a part of it."""
     (df.withColumn(EPOCH, F.lit(epoch).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, EPOCH).parquet(path))
 
 
 def read_before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:

@@ -62,7 +62,11 @@ TRIP_KEY = ["VendorID", PICKUP, "PULocationID", "DOLocationID"]
 def refine_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -> None:
     """One micro-batch of raw feed rows: quarantine unparsable times, drop
     late rows, keep the first arrival per trip key, quarantine impossible
-    trips and append the rest to the silver sink."""
+    trips and append the rest to the silver sink.
+
+    A row is late by the greatest pickup that arrived before it.  Pickups after their
+    own arrival are wrong and don't count there.  Seen keys are kept by pickup date; only
+    the dates that can still be on time are read, so the state in use stays bounded."""
     rows = utc_timestamps(batch).select(*FEED_COLUMNS).withColumns({c: exact_timestamp(c) for c in TIME_COLUMNS})
     untimed = rows.filter(F.col(PICKUP).isNull() | F.col(DROPOFF).isNull())
     timed = rows.filter(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull())
@@ -72,7 +76,8 @@ def refine_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -
     if seen_max is not None:
         m = seen_max.agg(F.max("max_pickup")).first()[0]
         before = F.lit(m).cast("timestamp") if m is not None else None
-    prior = ar.prior_max(rows.filter(F.col(PICKUP).isNotNull()), "ingested_at", PICKUP, before)
+    credible = rows.filter(F.col(PICKUP) <= F.col("ingested_at"))
+    prior = ar.prior_max(credible, "ingested_at", PICKUP, before)
     judged = timed.join(prior, "ingested_at", "left")
     on_time = judged.filter(F.col("_prior").isNull()
                             | (F.col(PICKUP) >= F.col("_prior") - F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")))
@@ -82,6 +87,8 @@ def refine_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -
         F.min(F.struct("ingested_at", *others)).alias("r")).select(*TRIP_KEY, "r.*")
     seen = ar.read_before(spark, f"{root}/state_seen", epoch)
     if seen is not None:
+        if before is not None:
+            seen = seen.filter(F.col("pickup_date") >= F.to_date(before - F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")))
         cond = [first[k].eqNullSafe(seen[k]) for k in TRIP_KEY]
         first = first.join(seen.select(*TRIP_KEY), cond, "left_anti")
     first = first.select(*FEED_COLUMNS)
@@ -97,8 +104,8 @@ def refine_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -
         untimed.withColumn("_failed_checks", F.array(F.lit("parse_times"))))
     ar.write_epoch(derive_trip_fields(first.filter(ok)).select(*SILVER_COLUMNS), f"{root}/silver", epoch)
     ar.write_epoch(quarantined, f"{root}/quarantine", epoch)
-    ar.write_epoch(first.select(*TRIP_KEY), f"{root}/state_seen", epoch)
-    ar.write_epoch(rows.agg(F.max(PICKUP).alias("max_pickup")), f"{root}/state_max_pickup", epoch)
+    ar.write_epoch(first.select(*TRIP_KEY, F.to_date(PICKUP).alias("pickup_date")), f"{root}/state_seen", epoch, "pickup_date")
+    ar.write_epoch(credible.agg(F.max(PICKUP).alias("max_pickup")), f"{root}/state_max_pickup", epoch)
 
 
 def run_refine_stream(spark: SparkSession, source_dir: str, root: str, glob: str | None = None,
@@ -118,12 +125,13 @@ def stream_refine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- failures
 
 STATUS_METRICS = ["pipeline_status", "spark_job_status", "warehouse_job_status", "deploy_status"]
-LATE_AFTER = "INTERVAL 1 DAY"
+LATE_AFTER = "1 day"
 
 
-def failures_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -> None:
-    """Count failures per 60-second window of one micro-batch, dropping rows
-    more than a day older than the newest sample received before them."""
+def on_time_failures(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -> None:
+    """Passes on the failures of one micro-batch but for late ones: more than a day older
+    than the newest sample received before them.  One row without a failure tells how
+    far the samples have come."""
     rows = utc_timestamps(batch)
     seen = ar.read_before(spark, f"{root}/state_max_ts", epoch)
     before = None
@@ -131,26 +139,37 @@ def failures_batch(spark: SparkSession, root: str, batch: DataFrame, epoch: int)
         m = seen.agg(F.max("max_ts")).first()[0]
         before = F.lit(m).cast("timestamp") if m is not None else None
     prior = ar.prior_max(rows, "received_at", "ts", before)
-    judged = rows.join(prior, "received_at", "left")
-    on_time = judged.filter(F.col("_prior").isNull() | (F.col("ts") >= F.col("_prior") - F.expr(LATE_AFTER)))
-    failed = on_time.filter(F.col("metric_name").isin(STATUS_METRICS)
-                            & (F.upper(F.trim("value_text")) == "FAILED"))
-    counts = failed.groupBy(F.window("ts", "60 seconds").alias("w")).agg(F.count(F.lit(1)).alias("failures"))
-    ar.write_epoch(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                                 "failures"), f"{root}/window_counts", epoch)
-    ar.write_epoch(rows.agg(F.max("ts").alias("max_ts")), f"{root}/state_max_ts", epoch)
+    failed = rows.filter(F.col("metric_name").isin(STATUS_METRICS) & (F.upper(F.trim("value_text")) == "FAILED"))
+    judged = failed.join(prior, "received_at", "left")
+    on_time = judged.filter(F.col("_prior").isNull() | (F.col("ts") >= F.col("_prior") - F.expr(f"INTERVAL {LATE_AFTER}")))
+    newest = rows.agg(F.max("ts").alias("ts"))
+    ar.write_epoch(on_time.select("ts", F.lit(1).alias("failures")).unionByName(newest.withColumn("failures", F.lit(0))), f"{root}/failures", epoch)
+    ar.write_epoch(newest.withColumnRenamed("ts", "max_ts"), f"{root}/state_max_ts", epoch)
+
+
+def count_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Failures per minute from what :func:`on_time_failures` passed on.
+
+    A window is appended to the table ``windows`` once, when the watermark has passed its end.
+    The result adds the windows that are still open, from the stream's state."""
+    passed_on = (spark.readStream.schema(f"ts timestamp, failures int, {ar.EPOCH} bigint").parquet(f"{root}/failures")
+                 .withWatermark("ts", LATE_AFTER))
+    counts = passed_on.groupBy(F.window("ts", "60 seconds").alias("w")).agg(F.sum("failures").alias("failures"))
+    closed = counts.filter("failures > 0").select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures")
+    checkpoint = f"{root}/windows-checkpoint"
+    (closed.writeStream.outputMode("append").format("parquet").option("path", f"{root}/windows")
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    state = spark.read.format("statestore").load(checkpoint)
+    still_open = state.select(F.col("key.*"), F.col("value.*")).toDF("w", "failures").filter("failures > 0")
+    emitted = spark.read.schema("window_start timestamp, window_end timestamp, failures bigint").parquet(f"{root}/windows")
+    every = emitted.unionByName(still_open.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures"))
+    return every.withColumn("alert", F.col("failures") > 0)
 
 
 def windowed_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per minute window from the metric stream; alert on any."""
     configure(spark)
     root = progress_folder(spark, data_dir, "failure-windows", "metric_points")
-    ar.drain(spark, data_dir.rstrip("/"), f"{root}/checkpoint", lambda b, e: failures_batch(spark, root, b, e),
+    ar.drain(spark, data_dir.rstrip("/"), f"{root}/checkpoint", lambda b, e: on_time_failures(spark, root, b, e),
              glob="metric_points.parquet")
-    return final_windows(spark, root)
-
-
-def final_windows(spark: SparkSession, root: str) -> DataFrame:
-    counts = spark.read.parquet(f"{root}/window_counts")
-    total = counts.groupBy("window_start", "window_end").agg(F.sum("failures").cast("bigint").alias("failures"))
-    return total.filter(F.col("failures") > 0).withColumn("alert", F.col("failures") > 0)
+    return count_windows(spark, root)
