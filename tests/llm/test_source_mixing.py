@@ -2,12 +2,21 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.llm.running_totals import running_totals
 from tierlake.llm.source_mixing import in_mixed_order, mix_sources
 
 
+@pytest.fixture(autouse=True)
+def many_ranges(spark):
+    """Keeps small ranges apart, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def plain_targets(sizes, weights, budget, most):
     full, targets = set(), {}
     while True:
