@@ -59,3 +59,8 @@ def test_land_twice_leaves_rows_unchanged(spark, small_dir):
     assert stored.select(*feed.columns).exceptAll(feed).count() == 0
     assert spark.read.json(f"{root}/manifests").count() == feed.select("source_file").distinct().count()
     assert stored.filter(F.col("source") != "city_taxi").count() == 0
+
+
+def test_a_failed_landing_is_a_result(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(landing, "batch_manifests", lambda feed: 1 / 0)
+    assert [tuple(r) for r in landing.land_trip_feed(spark, small_dir).collect()] == [("city_taxi", "yellow_trips", None, 0, 0)]

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierlake.functions import r2
-from tierlake.plans.warehouse import Warehouse, open_warehouse
+from tierlake.plans.trips import refine, successful_feed
+from tierlake.plans.warehouse import Warehouse, customer_history, open_warehouse
 from tierlake.session import run_folder
+from tierlake.tables import read_table
 
 D2 = T.DecimalType(38, 2)
 D9 = T.DecimalType(38, 9)
@@ -161,6 +163,33 @@ def geographic_mart(fact: DataFrame) -> DataFrame:
     )
 
 
+#: Parts that a rider's trips are dealt over in the join with their versions.
+RIDER_PARTS = 16
+
+
+def rider_segment_revenue(silver: DataFrame, history: DataFrame) -> DataFrame:
+    """Trips, riders, revenue and tips per month and customer segment.
+
+    A trip counts under the segment that its rider had at pickup, whatever changed later;
+    trips without a rider or version count as ``unknown``.  Rider versions don't overlap,
+    so each trip meets one at most.  They are copied to every part, so that a rider
+    with very many trips keeps several tasks busy."""
+    trips = silver.withColumn("part", F.pmod(F.hash("tpep_pickup_datetime"), F.lit(RIDER_PARTS)))
+    versions = history.select(
+        F.col("NK_Customer_Number").alias("customer_id"), F.lower(F.trim("Customer_Segment")).alias("segment"),
+        F.col("Effective_Start_Date").alias("since"), F.col("Effective_End_Date").alias("until"),
+        F.explode(F.sequence(F.lit(0), F.lit(RIDER_PARTS - 1))).alias("part"))
+    pickup = trips["tpep_pickup_datetime"]
+    held = (trips["customer_id"] == versions["customer_id"]) & (trips["part"] == versions["part"]) & (
+        pickup >= versions["since"]) & (versions["until"].isNull() | (pickup < versions["until"]))
+    joined = trips.join(versions, held, "left").select(
+        F.trunc(pickup, "month").alias("month"), F.coalesce("segment", F.lit("unknown")).alias("customer_segment"),
+        trips["customer_id"], F.col("total_amount").cast(D9).alias("total"), F.col("tip_amount").cast(D9).alias("tip"))
+    return joined.groupBy("month", "customer_segment").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_distinct("customer_id").alias("riders"),
+        F.sum("total").alias("revenue"), F.sum("tip").alias("tips"))
+
+
 MART_SORT = {
     "executive_mart": ["vendor_key"],
     "geographic_mart": ["pickup_location_key", "dropoff_location_key"],
@@ -349,3 +378,8 @@ def demand_heatmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_pickup_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, wh = _star(spark, data_dir)
     return zone_pickup_demand(_stored_mart(spark, wh, "geographic_mart"), wh.dims.location)
+
+
+def rider_segment_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed, manifests = read_table(spark, data_dir, "trip_feed"), read_table(spark, data_dir, "feed_manifests")
+    return rider_segment_revenue(refine(successful_feed(feed, manifests)), customer_history(read_table(spark, data_dir, "rider_snapshots")))

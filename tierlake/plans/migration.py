@@ -99,6 +99,11 @@ TABLE_MAPPING = {"trips": ("fact_taxi_trips", {"id": "trip_id"})}
 EXCLUDED_TABLES = ("mysql_sys_logs", "temp_staging_*", "schema_migrations")
 
 
+def target_trips(source: DataFrame) -> DataFrame:
+    """Source trip rows under the target's column names and types."""
+    return convert_types(source).drop("unfit_values").withColumnsRenamed(TABLE_MAPPING["trips"][1])
+
+
 def apply_table_mapping(
     spark: SparkSession,
     tables: dict[str, DataFrame],

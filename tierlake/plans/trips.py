@@ -10,12 +10,15 @@ de-duplication key simply gains the landing date.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions import exact_timestamp
 from tierlake.operators.cleaning import drop_null_keys, keep_latest, parse_timestamps
+from tierlake.operators.ranking import number_in_groups
 from tierlake.session import configure, run_folder
 from tierlake.tables import FEED_COLUMNS, read_table
 
@@ -117,19 +120,69 @@ def dedupe_trips(parsed: DataFrame, batch_keys: Sequence[str] = ()) -> DataFrame
     return keep_latest(parsed, keys, order, tie_break=tie)
 
 
-def refine(feed: DataFrame, batch_keys: Sequence[str] = ()) -> DataFrame:
+class CleaningCounts:
+    """What a cleaning run read, dropped and wrote, observed while it writes."""
+
+    def __init__(self) -> None:
+        self._stages = [Observation() for _ in range(3)]
+
+    def read(self, parsed: DataFrame) -> DataFrame:
+        untimed = F.col(PICKUP).isNull() | F.col(DROPOFF).isNull()
+        return parsed.observe(self._stages[0], F.count(F.lit(1)).alias("rows"), F.count_if(untimed).alias("invalid"))
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._stages[1], F.count(F.lit(1)).alias("rows"))
+
+    def written(self, rows: DataFrame) -> DataFrame:
+        return rows.observe(self._stages[2], F.count(F.lit(1)).alias("rows"))
+
+    def totals(self) -> dict[str, int]:
+        """The counts of :func:`refine_metrics`, over all payloads.  Waits for the write."""
+        read, latest, written = (stage.get for stage in self._stages)
+        return {
+            "records_read": read["rows"],
+            "invalid_records": read["invalid"],
+            "duplicate_records": read["rows"] - read["invalid"] - latest["rows"],
+            "filtered_records": latest["rows"] - written["rows"],
+            "records_written": written["rows"],
+        }
+
+
+def refine(feed: DataFrame, batch_keys: Sequence[str] = (), counts: CleaningCounts | None = None) -> DataFrame:
     """Silver trips from (already manifest-filtered) feed rows.
 
     ``batch_keys`` names extra columns (such as the landing date) so that each
     batch is refined on its own rows alone; they are kept in the output.
+    ``counts`` learns the outcome once the result is written.
     """
     parsed = parse_timestamps(feed, TIME_COLUMNS)
-    complete = drop_null_keys(parsed, TIME_COLUMNS)
-    latest = dedupe_trips(complete, batch_keys)
+    if counts:
+        parsed = counts.read(parsed)
+    latest = dedupe_trips(drop_null_keys(parsed, TIME_COLUMNS), batch_keys)
+    if counts:
+        latest = counts.latest(latest)
     kept = latest.filter(valid_trip(latest))
+    if counts:
+        kept = counts.written(kept)
     return derive_trip_fields(kept).select(*batch_keys, *SILVER_COLUMNS)
 
 
+def dedupe_audit(feed: DataFrame) -> DataFrame:
+    """For each row that de-duplication saw, its rank among the rows of its key, what it was
+    (kept, repeat, resend or other_trip) and the row kept instead."""
+    complete = drop_null_keys(parse_timestamps(feed, TIME_COLUMNS), TIME_COLUMNS)
+    order = ["ingested_at", *[c for c in complete.columns if c not in SILVER_KEY and c != "ingested_at"]]
+    found = number_in_groups(complete, SILVER_KEY, order)
+    kept = F.col("first")
+    same = lambda columns: reduce(and_, (F.col(c).eqNullSafe(kept[c]) for c in columns))
+    kind = (F.when(F.col("row_no") == 1, "kept").when(same(order), "repeat")
+            .when(same(["PULocationID", "DOLocationID", "Trip_Id"]), "resend").otherwise("other_trip"))
+    shown = ["source_file", "ingested_at", "tip_amount", "total_amount"]
+    valid = (kept[DROPOFF] > kept[PICKUP]) & (kept["trip_distance"] > 0) & (kept["total_amount"] >= 0)
+    return found.select(*SILVER_KEY, "row_no", kind.alias("kind"), *shown, *[kept[c].alias(f"kept_{c}") for c in shown],
+                        F.coalesce(valid, F.lit(False)).alias("in_silver"))
+
+
 def refine_metrics(feed: DataFrame) -> DataFrame:
     """Per payload: rows read, invalid (NULL time after parsing), removed as
     duplicates, filtered as impossible and written.  The four outcomes add up
@@ -199,10 +252,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def silver_table(spark: SparkSession, data_dir: str, name: str = "silver") -> str:
-    """Refine the successful feed and store it; returns the silver folder."""
+    """Refine the successful feed and store it; returns the silver folder.
+
+    The write itself yields the run's counts, which are stored beside it (``<folder>-counts``)."""
     feed, manifests = _inputs(spark, data_dir)
-    path = run_folder(spark, name)
-    write_silver(refine(successful_feed(feed, manifests)), path)
+    path, counts = run_folder(spark, name), CleaningCounts()
+    write_silver(refine(successful_feed(feed, manifests), counts=counts), path)
+    spark.createDataFrame([counts.totals()]).coalesce(1).write.json(f"{path}-counts")
     return path
 
 
@@ -218,6 +274,12 @@ def refine_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine_metrics(successful_feed(feed, manifests))
 
 
+def silver_trip_dedupe_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landing's row was kept per vendor and pickup time, and which it replaced."""
+    feed, manifests = _inputs(spark, data_dir)
+    return dedupe_audit(successful_feed(feed, manifests))
+
+
 def read_manifest_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows delivered by successful landings, tagged with the landing."""
     feed, manifests = _inputs(spark, data_dir)

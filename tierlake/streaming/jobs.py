@@ -118,7 +118,7 @@ def run_refine_stream(spark: SparkSession, source_dir: str, root: str, glob: str
 def stream_refine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously clean the trip feed; returns the silver sink's rows."""
     configure(spark)
-    root = progress_folder(spark, data_dir, "stream-refine", "trip_feed")
+    root = progress_folder(spark, data_dir, "clean-trips", "trip_feed")
     return run_refine_stream(spark, data_dir.rstrip("/"), root, glob="trip_feed.parquet")
 
 
@@ -169,7 +169,7 @@ def count_windows(spark: SparkSession, root: str) -> DataFrame:
 def windowed_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per minute window from the metric stream; alert on any."""
     configure(spark)
-    root = progress_folder(spark, data_dir, "failure-windows", "metric_points")
+    root = progress_folder(spark, data_dir, "failure-minutes", "metric_points")
     ar.drain(spark, data_dir.rstrip("/"), f"{root}/checkpoint", lambda b, e: on_time_failures(spark, root, b, e),
              glob="metric_points.parquet")
     return count_windows(spark, root)
