@@ -3,8 +3,11 @@
 import random
 import re
 
+import numpy as np
+
 from tierlake.llm.substring_dedup import SuffixAutomaton, remove_repeated_passages
 from tierlake.llm.suffix_dedup import remove_repeated_strings
+from tierlake.llm.tokens import Spans, Words, byte_values
 
 
 def corpus(seed: int) -> list[tuple]:
@@ -66,3 +69,14 @@ def test_automaton_names_the_first_owner():
     automaton.add([1, 2, 3, 1, 2, 4], 0)
     automaton.add([9, 2, 3, 1, 5], 1)
     assert list(automaton.owners([7, 2, 3, 1, 2, 9, 2, 3, 1, 5], 3)) == [(1, 0), (2, 0), (5, 1), (6, 0), (7, 1)]
+
+
+def test_two_letter_texts_of_opposite_letters_differ():
+    """Words whose hashes agree modulo any power of two: letters by the parity of ones in the position."""
+    word = bytes(97 + i.bit_count() % 2 for i in range(2048))
+    other = bytes(195 - b for b in word)
+    data = np.frombuffer(word + b" " + other + b" " + word, np.uint8)
+    first, second, again = Words(data, np.array([0, len(data)])).hashes
+    assert first == again != second
+    values = byte_values(data)
+    assert len(set(Spans(values).windows(2048)[[0, 2049, 4098]].tolist())) == 2

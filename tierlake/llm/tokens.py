@@ -24,7 +24,10 @@ _INVERSE = _U(pow(int(_RADIX), -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64)
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SPACES)] = False
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_powers: list[np.ndarray] = []
+#: A second modulus.  Sums modulo a power of two alone can't tell some texts of two letters apart.
+_PRIME = _U(4294967291)
+_PRIME_RADIX = 2654435761
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -36,18 +39,33 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _U(33))
 
 
+def _rest(values: np.ndarray) -> np.ndarray:
+    return values - values // _PRIME * _PRIME
+
+
+def _prime_powers(base: int, size: int) -> np.ndarray:
+    power = np.ones(size, np.uint32)
+    done = 1
+    while done < size:  # the next powers are the known ones times the last
+        more = min(done, size - done)
+        power[done : done + more] = _rest(power[:more].astype(np.uint64) * _U(pow(base, done, int(_PRIME))))
+        done += more
+    return power
+
+
 def _tables(n: int) -> list[np.ndarray]:
-    """Powers of the radix and of its inverse modulo 2**64, for n positions.
+    """Powers of the radix and of its inverse for n positions, modulo 2**64 and modulo the prime.
 
     A table longer than a slice serves one very long text and isn't kept."""
     size = max(n + 1, SLICE_BYTES + 1)
-    if len(_powers[0]) >= size:
+    if _powers and len(_powers[0]) >= size:
         return _powers
     made = []
     for base in (_RADIX, _INVERSE):
         power = np.full(size, base, np.uint64)
         power[0] = 1
         made.append(np.multiply.accumulate(power))
+    made += [_prime_powers(base, size) for base in (_PRIME_RADIX, pow(_PRIME_RADIX, -1, int(_PRIME)))]
     if size == SLICE_BYTES + 1:
         _powers[:] = made
     return made
@@ -57,17 +75,20 @@ class Spans:
     """Hashes of any spans of a sequence, in constant time each."""
 
     def __init__(self, values: np.ndarray):
-        power, self.inverse = _tables(len(values))
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * power[: len(values)], out=self.sums[1:])
+        n = len(values)
+        power, self.inverse, prime_power, self.prime_inverse = _tables(n)
+        self.sums, self.prime_sums = np.zeros(n + 1, np.uint64), np.zeros(n + 1, np.uint64)
+        np.cumsum(values * power[:n], out=self.sums[1:])
+        np.cumsum(_rest(_rest(values) * prime_power[:n]), out=self.prime_sums[1:])
 
-    def raw(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
+    def raw(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        rest = _rest(_rest(self.prime_sums[ends] - self.prime_sums[starts]) * self.prime_inverse[starts])
+        return (self.sums[ends] - self.sums[starts]) * self.inverse[starts] + rest * _RADIX
 
     def windows(self, size: int) -> np.ndarray:
         """The hash of every window of ``size`` items, ends of texts ignored."""
         n = len(self.sums) - size
-        return mix((self.sums[size:] - self.sums[:n]) * self.inverse[:n]) if n > 0 else np.zeros(0, np.uint64)
+        return mix(self.raw(slice(0, n), slice(size, n + size))) if n > 0 else np.zeros(0, np.uint64)
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -109,7 +130,14 @@ class Words:
             edges = np.sort(np.concatenate([edges, np.repeat(np.unique(joined), 2)]))
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.starts, offsets)
-        self.hashes = mix(Spans(byte_values(data)).raw(self.starts, self.ends) + (self.ends - self.starts).astype(np.uint64))
+        self.hashes = np.zeros(len(self.starts), np.uint64)
+        done = 0
+        while done < len(self.starts):  # a slice at a time, as a text may be long
+            start = self.starts[done]
+            end = max(done + 1, int(np.searchsorted(self.ends, start + SLICE_BYTES, "right")))
+            starts, ends = self.starts[done:end] - start, self.ends[done:end] - start
+            self.hashes[done:end] = mix(Spans(byte_values(data[start : start + ends[-1]])).raw(starts, ends) + (ends - starts).astype(np.uint64))
+            done = end
 
     def text_of(self) -> np.ndarray:
         """The number of the text each word is in."""
