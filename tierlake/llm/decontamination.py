@@ -6,7 +6,8 @@ and gets every part above the threshold, found in the manner of block-max WAND:
 terms whose largest scores can't reach the threshold together propose nothing,
 then blocks of parts are skipped by their largest scores, and only parts of the
 blocks left are scored in full.  A proposed item counts if the document has most
-of the whole item's five-word shingles, in the question and in the answer.
+of the whole item's five-word shingles, in the question and in the answer.  An item
+of fewer words counts if they stand in the document in a row.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.tokens import Spans, Words, mix, ragged, text_slices
+from tierlake.session import run_folder
 
 #: Words between the starts of passages; a passage is two strides long.
 STRIDE = 64
@@ -36,6 +38,8 @@ SHINGLE, BLOCK = 5, 8
 SLACK = 0.6
 #: Parts in one index; more make more indexes.  Characters that a further part stands for.
 PARTS, PART_CHARACTERS = 20_000, 200
+#: Strides searched at a time.
+STRIDES = 512
 K1, B = 1.2, 0.75
 
 _U = np.uint64
@@ -50,13 +54,17 @@ class ItemIndex:
     """Postings of the terms of the items' parts, with scores as shares of the part's own."""
 
     def __init__(self, items: list[tuple[int, str, str]]):
-        self.ids, self.whole, bags, shingles = [], [], [], []
+        self.ids, self.whole, self.sizes, bags, shingles = [], [], [], [], []
         for item, question, answer in items:
             words = _word_hashes(f"{question} {answer}")
-            if len(words) < SHINGLE:
+            if not len(words):
                 continue
-            n, asked = len(words) - SHINGLE + 1, len(_word_hashes(question)) - SHINGLE + 1
-            grams = Spans(words).windows(SHINGLE)
+            size = min(SHINGLE, len(words))
+            self.sizes.append(size)
+            n, asked = len(words) - size + 1, len(_word_hashes(question)) - size + 1
+            if size < SHINGLE:
+                asked = 0  # one run of words, question and answer together
+            grams = Spans(words).windows(size)
             shingles.append((grams, np.full(n, len(self.ids)), np.arange(n) >= asked))
             for start in range(0, max(1, len(words) - PART + STEP), STEP):
                 start = max(0, min(start, len(words) - PART))
@@ -96,7 +104,6 @@ class ItemIndex:
         unique = np.unique(mix(self.gram ^ mix(self.gram_item.astype(_U))), return_index=True)[1]
         order = unique[np.argsort(self.gram[unique], kind="stable")]
         self.gram, self.gram_item, self.gram_answer = self.gram[order], self.gram_item[order].astype(np.int64), self.gram_answer[order].astype(bool)
-        self.sizes = [np.bincount(self.gram_item[flag], minlength=len(self.ids)) for flag in (~self.gram_answer, self.gram_answer)]
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(self.terms & _U((1 << 20) - 1)).astype(np.int64)] = True
 
@@ -119,25 +126,30 @@ class ItemIndex:
         passage, term_of = keys >> 32, keys & 0xFFFFFFFF
         counts = self.block_first[term_of + 1] - self.block_first[term_of]
         at = ragged(self.block_first[term_of], counts)
-        total = np.bincount(np.repeat(passage, counts) * self.blocks + self.block[at], self.block_score[at], minlength=len(alive) * self.blocks)
-        open_ = total + self.slack >= THRESHOLD
-        alive = open_.reshape(-1, self.blocks).any(axis=1)
+        hit_blocks, own = np.unique(np.repeat(passage, counts) * self.blocks + self.block[at], return_inverse=True)
+        open_ = hit_blocks[np.bincount(own, self.block_score[at], minlength=len(hit_blocks)) + self.slack >= THRESHOLD]
+        alive = np.zeros(len(alive), bool)
+        alive[open_ // self.blocks] = True
         keys = pick(np.ones(len(term), bool))
         passage, term_of = keys >> 32, keys & 0xFFFFFFFF
         counts = self.first[term_of + 1] - self.first[term_of]
         at, passage = ragged(self.first[term_of], counts), np.repeat(passage, counts)
-        inside = open_[passage * self.blocks + self.part[at] // BLOCK]
+        inside = np.isin(passage * self.blocks + self.part[at] // BLOCK, open_)
         found, own = np.unique(passage[inside] << 32 | self.part[at[inside]], return_inverse=True)
         good = np.bincount(own, self.score[at[inside]], minlength=len(found)) >= THRESHOLD
         return found[good] >> 32, found[good] & 0xFFFFFFFF
 
     def contained(self, text: np.ndarray, item: np.ndarray, words: Words) -> np.ndarray:
         """Whether each text has enough of the item's shingles."""
-        good = np.zeros(len(text), bool)
+        good, last, windows = np.zeros(len(text), bool), -1, {}
         for i in range(len(text)):
-            own = words.hashes[words.first[text[i]] : words.first[text[i] + 1]]
+            if text[i] != last:
+                last, windows, own = text[i], {}, Spans(words.hashes[words.first[text[i]] : words.first[text[i] + 1]])
+            size = self.sizes[item[i]]
+            if size not in windows:
+                windows[size] = own.windows(size)
             mine = self.gram_item == item[i]
-            has = np.isin(self.gram[mine], Spans(own).windows(SHINGLE))
+            has = np.isin(self.gram[mine], windows[size])
             parts = [has[self.gram_answer[mine] == flag] for flag in (False, True)]
             good[i] = has.mean() >= OVERLAP and all(part.mean() >= PART_OVERLAP for part in parts if len(part))
         return good
@@ -154,8 +166,12 @@ class ItemIndex:
                 first = np.cumsum(strides) - strides
                 text = words.text_of()
                 place = first[text] + (np.arange(len(text)) - words.first[text]) // STRIDE
-                passage, part = self.candidates(words.hashes, place)
-                pairs = np.unique((np.searchsorted(first, passage, "right") - 1) << 32 | self.whole[part])
+                pairs = [np.zeros(0, np.int64)]
+                for start in range(0, int(place[-1]) + 1 if len(place) else 0, STRIDES):  # the last stride overlaps
+                    a, b = np.searchsorted(place, [start, start + STRIDES + 1])
+                    passage, part = self.candidates(words.hashes[a:b], place[a:b] - start)
+                    pairs.append((np.searchsorted(first, passage + start, "right") - 1) << 32 | self.whole[part])
+                pairs = np.unique(np.concatenate(pairs))
                 text, item = pairs >> 32, pairs & 0xFFFFFFFF
                 good = self.contained(text, item, words)
                 rows.append(text[good] + row)
@@ -170,11 +186,11 @@ def find_contaminated(documents: DataFrame, items: DataFrame, text_column: str =
     """Every row (``document``: a struct of all columns) with item_ids, the items of a
     benchmark that it holds.
 
-    ``items`` has item_id, question and answer.  Items of fewer than five words are
-    too common to tell and are skipped.  Null text is empty.  Each row
-    has its own verdict, also without an id or with a repeated one.  An index holds about PARTS parts of items;
-    a larger benchmark is searched index by index, so what each task gets is bounded by
-    that and by the longest item."""
+    ``items`` has item_id, question and answer; those without words are skipped.  Null
+    text is empty.  Each row has its own verdict, also without an id or with a repeated
+    one.  An index holds about PARTS parts of items.  A larger benchmark is searched index by
+    index, with a write to the shared folder after each, so what a task holds is bounded
+    by one index and its longest item."""
     whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
     found = documents.select(whole.alias("document"), F.col(f"`{text_column}`").cast("string").alias("text"), F.array().cast("array<long>").alias("item_ids"))
     items = items.select(F.col("item_id").cast("long"), *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("question", "answer")))
@@ -185,6 +201,10 @@ def find_contaminated(documents: DataFrame, items: DataFrame, text_column: str =
         own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)) == shard) if shards > 1 else items
         index = ItemIndex(sorted(tuple(r) for r in own.where("item_id is not null").collect()))
         found = found.mapInArrow(index.search, found.schema)
+        if shard < shards - 1:
+            folder = run_folder(documents.sparkSession, "benchmark-pass")
+            found.write.parquet(folder)
+            found = documents.sparkSession.read.schema(found.schema).parquet(folder)
     return found.select("document", F.array_sort(F.array_distinct("item_ids")).alias("item_ids"))
 
 
