@@ -1,11 +1,13 @@
 """Chat formatting read back, and URL verdicts, on made-up rows."""
 
 import hashlib
+import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from tierlake.llm.chat_format import chat_digests, format_chats
-from tierlake.llm.url_filter import judge_urls, url_tokens
+from tierlake.llm.url_filter import held_out_quality, judge_urls, mine_rules, url_tokens
 
 #: Made-up turns, some of which imitate the template's marks and escapes.
 TURNS = [
@@ -56,3 +58,25 @@ def test_url_verdicts(spark):
 def test_all_parts_of_a_path_are_tokens(spark):
     [row] = spark.range(1).select(url_tokens(F.lit("a.org"), F.lit("/en/news/2024/sport")).alias("tokens")).collect()
     assert row.tokens == ["host:a", "host:org", "path:0", "path:en", "path:news", "path:sport", "top:org"]
+
+
+def test_mined_rules_match_plain_counting(spark):
+    """Made-up URLs; a combination tells a verdict if enough URLs with it have that verdict."""
+    pick = random.Random(2)
+    urls = [(sorted({"top:com", *pick.sample(["host:bets", "host:news", "path:en", "path:de", "path:x"], 2)}),) for _ in range(300)]
+    verdict = lambda tokens: "block" if {"host:bets", "path:de"} <= set(tokens) or pick.random() < 0.03 else "allow"
+    labelled = [(tokens, verdict(tokens)) for (tokens,) in urls] + [(["host:rare", "top:net"], "block")] * 3
+    mined = mine_rules(spark.createDataFrame(labelled, "tokens array<string>, verdict string"), 0.01, 0.9, least=5).collect()
+    expected = {}
+    for size in (1, 2, 3):
+        for part in combinations(sorted({t for tokens, _ in labelled for t in tokens}), size):
+            own = [v for tokens, v in labelled if set(part) <= set(tokens)]
+            for v in ("allow", "block"):
+                if own.count(v) >= 5 and own.count(v) / len(own) >= 0.9:
+                    as_sure = own.count(v) / len(own)
+                    if not any(w == v and set(p) < set(part) and c >= as_sure for (p, w), c in expected.items()):
+                        expected[part, v] = as_sure
+    assert {(tuple(r.tokens), r.verdict) for r in mined} == set(expected) and any(v == "block" for _, v in expected)
+    table = spark.createDataFrame(labelled, "tokens array<string>, verdict string")
+    [quality] = held_out_quality(table, parts=2).collect()
+    assert quality.precision is None or 0 <= quality.precision <= 1

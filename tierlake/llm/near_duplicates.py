@@ -267,5 +267,5 @@ def find_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One document of each class: the one with the smallest id.  Rows without an id stay."""
-    gone = find_near_duplicates(documents, id_column, text_column).where("class_id <> doc_id").select(F.col("doc_id").alias("_gone"))
-    return documents.join(gone, F.col(id_column) == F.col("_gone"), "left_anti")
+    gone = find_near_duplicates(documents, id_column, text_column).where("class_id <> doc_id").select("doc_id")
+    return documents.join(gone, documents[id_column] == gone["doc_id"], "left_anti")

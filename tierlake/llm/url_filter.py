@@ -18,6 +18,8 @@ from tierlake.session import run_folder
 #: Share of the labelled URLs that a mined combination is in, and share of these
 #: that have the rule's verdict.
 SUPPORT, CONFIDENCE = 0.01, 0.9
+#: Labelled URLs that a combination is in at least, however few there are.
+LEAST = 5
 VERDICTS = ("allow", "block")
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -51,11 +53,12 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(words, parts, top), lambda t: ~t.endswith(":"))))
 
 
-def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE, least: int = LEAST) -> DataFrame:
     """(tokens, verdict, confidence) of the token combinations that tell a verdict.
 
-    ``labelled`` has tokens and verdict.  A combination goes if a part of it tells the
-    same verdict as surely."""
+    ``labelled`` has tokens and verdict.  A combination must be in ``least`` URLs and in the
+    share ``support`` of them.  It goes if a part of it tells the same verdict as surely."""
+    support = min(1.0, max(support, least / max(1, labelled.count())))
     items = labelled.select(F.array_union("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
     verdict = F.col("consequent")[0]
@@ -67,6 +70,34 @@ def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     return rules.join(longer.select("tokens", "verdict").distinct(), ["tokens", "verdict"], "left_anti")
 
 
+def apply_rules(urls: DataFrame, mined: DataFrame) -> DataFrame:
+    """The distinct ``tokens`` of URLs that the surest mined rule blocks; on a tie they pass."""
+    distinct = urls.select("tokens").distinct()
+    postings = distinct.select("tokens", F.explode("tokens").alias("token"))
+    # the inverted index lists each rule under its token that the fewest URLs have
+    spread = postings.groupBy("token").count()
+    needed = mined.select(F.col("tokens").alias("needed"), F.col("verdict").alias("mined"), "confidence", F.explode("tokens").alias("token"))
+    index = needed.join(spread, "token", "left").groupBy("needed", "mined", "confidence").agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token")).alias("rarest")).withColumn("token", F.col("rarest.token"))
+    hits = postings.join(index, "token").where(F.size(F.array_except("needed", "tokens")) == 0)
+    best = hits.groupBy("tokens").agg(F.max_by("mined", F.struct("confidence", F.col("mined") == "allow")).alias("mined"))
+    return best.where("mined = 'block'").select("tokens")
+
+
+def held_out_quality(labelled: DataFrame, parts: int = 5, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
+    """One row: ``precision`` and ``recall`` of blocking, by rules mined without the URLs judged.
+
+    One part in ``parts`` of the token sets is held out; NULL where nothing is blocked."""
+    folder = run_folder(labelled.sparkSession, "held-out")
+    held = F.pmod(F.xxhash64("tokens"), F.lit(parts)) == 0
+    mine_rules(labelled.where(~held), support, confidence).write.parquet(folder)
+    test = labelled.where(held)
+    blocked = apply_rules(test, labelled.sparkSession.read.parquet(folder)).withColumn("blocked", F.lit(True))
+    right = F.count_if(F.col("blocked") & (F.col("verdict") == "block"))
+    return test.join(blocked, "tokens", "left").agg(
+        F.try_divide(right, F.count("blocked")).alias("precision"), F.try_divide(right, F.count_if(F.col("verdict") == "block")).alias("recall"))
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str], url_column: str = "url", support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
     """Every row (``page``: a struct of all columns) with host, path, rule and verdict.
 
@@ -81,11 +112,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_column: str = "url",
     folder = run_folder(spark, "url-rules")
     mine_rules(parsed.where("rule is not null").select(tokens.alias("tokens"), verdict_of.alias("verdict")), support, confidence).write.parquet(folder)
     mined = spark.read.parquet(folder)
-    # the inverted index lists each rule under one token, its last
-    index = mined.select(F.element_at("tokens", -1).alias("token"), F.col("tokens").alias("needed"), F.col("verdict").alias("mined"), "confidence")
-    open_ = parsed.where("rule is null").select(tokens.alias("tokens")).distinct()
-    hits = open_.select("tokens", F.explode("tokens").alias("token")).join(index, "token").where(F.size(F.array_except("needed", "tokens")) == 0)
-    best = hits.groupBy("tokens").agg(F.max_by("mined", F.struct("confidence", F.col("mined") == "allow")).alias("mined")).where("mined = 'block'")
-    blocked = best.select(F.col("tokens").alias("_tokens"), F.lit("block").alias("_mined"))
-    judged = parsed.withColumn("_own", F.when(F.col("rule").isNull(), tokens)).join(blocked, F.col("_own") == F.col("_tokens"), "left")
-    return judged.select("page", "host", "path", "rule", F.coalesce(verdict_of, "_mined", F.lit("allow")).alias("verdict"))
+    open_ = parsed.where("rule is null").withColumn("tokens", tokens)
+    blocked = apply_rules(open_, mined).withColumn("_mined", F.lit("block"))
+    verdict = F.coalesce(verdict_of, F.col("_mined"), F.lit("allow")).alias("verdict")
+    columns = ["page", "host", "path", "rule", verdict]
+    ruled = parsed.where("rule is not null").withColumn("_mined", F.lit(None).cast("string"))
+    return ruled.select(*columns).unionByName(open_.join(blocked, "tokens", "left").select(*columns))
