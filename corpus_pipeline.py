@@ -34,7 +34,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     and documents of which nothing is left go."""
     found = remove_repeated_passages(docs)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("document.text"))
-    columns = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    columns = {"text": text}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return found.where("n_removed = 0 or n_removed < n_words").select(*(columns.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
