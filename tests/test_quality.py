@@ -122,3 +122,9 @@ def test_reports_of_a_repeated_run_replace_its_earlier_ones(spark, small_dir):
     for name, rows in (("summary", 1), ("rules", len(q.TRIP_RULES))):
         stored = spark.read.json(f"{folder}/{name}").groupBy("execution_id").count().collect()
         assert {r["execution_id"]: r["count"] for r in stored} == {"first": rows, "second": rows}
+
+
+def test_score_takes_the_rounded_duplicate_percentage(spark):
+    rows = [(i,) for i in range(13)] + [(0,)]  # one in 14 is 7.142857 %, rounded to 7.14
+    [score] = q.quality_score(spark.createDataFrame(rows, "n int"), rules=[]).collect()
+    assert (score.completeness, score.uniqueness, score.validity, score.overall_score, score.grade) == (100.0, 92.86, 100.0, 98.22, "A")
