@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.operators import quality as q
-from tierlake.plans.quality_runs import quality_reports
+from tierlake.plans.quality_runs import check_delivery, quality_reports
 from tierlake.session import lake_folder
 
 
@@ -103,7 +104,7 @@ def test_failed_row_samples_are_failing_rows(spark, odd_dir):
 
 def test_configured_suite_runs_uniqueness_with_the_other_rules(spark):
     df = spark.createDataFrame([(1, 5), (1, 50), (2, None), (None, 7), (None, 7)], "id int, v int")
-    config = {"id": {"not_null": True, "unique": True}, "v": {"min": 6}, "gone": {"unique": True}, "note": "not a rule"}
+    config = {"id": {"not_null": True, "unique": True}, "v": {"range": (6, None)}, "gone": {"unique": True}}
     found = {r.rule_name: (r.failed_records, r.passed, r.error_code) for r in q.run_configured_suite(df, config).collect()}
     assert found == {
         "id:not_null": (2, False, q.ERR_NULL_KEY),
@@ -111,8 +112,24 @@ def test_configured_suite_runs_uniqueness_with_the_other_rules(spark):
         "v:range": (1, False, q.ERR_RANGE_INVALID),
         "gone:unique": (5, False, q.ERR_DUPLICATE_KEY),
     }
-    assert q.run_configured_suite(df, {"v": {"max": 50}, "id": {"min": 1}}).first().suite_passed
+    assert q.run_configured_suite(df, {"v": {"range": (None, 50)}, "id": {"range": (1, None)}}).first().suite_passed
     assert q.run_configured_suite(df, {}).collect() == []
+    for wrong in ({"uniq": True}, {"unique": "yes"}):
+        with pytest.raises(ValueError):
+            q.configured_rules({"id": wrong})
+
+
+def test_a_delivered_table_is_checked_by_its_configuration(spark):
+    rows = [(1, 1, 5.0, 6.0), (1, 3, None, 1.0), (None, 1, -1.0, -2.0), (4, None, 2.0, 2.0)]
+    table = spark.createDataFrame(rows, "id int, vendor int, fare double, total double")
+    config = {"id": {"unique": True}, "vendor": {"allowed_values": (1, 2), "data_type": "INT"}, "fare": {"range": (0, None)}, "*": {"expression": "total >= fare"}}
+    results, drift = check_delivery(table, config, table.drop("total").schema)
+    found = results.collect()
+    assert {r.rule_name: r.failed_records for r in found} == {
+        "id:unique": 1, "vendor:allowed_values": 1, "vendor:data_type": 0, "fare:range": 1, "*:expression": 1}
+    # 3 of 16 values are missing, no row repeats and one rule of five passes: 0.35 * 81.25 + 25 + 0.4 * 20
+    assert {r[6:] for r in found} == {(False, 1, True, 61.44)}
+    assert [(r.column_name, r.change) for r in drift.collect()] == [("total", "added")]
 
 
 def test_reports_of_a_repeated_run_replace_its_earlier_ones(spark, small_dir):

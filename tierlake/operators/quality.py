@@ -31,8 +31,8 @@ RULE_RESULT_COLUMNS = ["rule_name", "column", "passed", "total_records", "failed
 
 @dataclass(frozen=True)
 class Rule:
-    """One row-local check.  ``kind`` is not_null, range, allowed_values, regex,
-    expression or data_type."""
+    """One check.  ``kind`` is not_null, range, allowed_values, regex, expression or
+    data_type, which test each row, or unique, which looks at all of them."""
 
     column: str
     kind: str
@@ -60,6 +60,7 @@ class Rule:
             "regex": ERR_REGEX_MISMATCH,
             "expression": ERR_CUSTOM_RULE_VIOLATION,
             "data_type": ERR_DATATYPE_MISMATCH,
+            "unique": ERR_DUPLICATE_KEY,
         }[self.kind]
 
     def fails(self, df: DataFrame, *, null_fails: bool = False) -> Column:
@@ -96,6 +97,16 @@ class Rule:
         return F.coalesce(bad, F.lit(False))
 
 
+    def failures(self, df: DataFrame) -> Column:
+        """The aggregate that counts failures; for unique, rows minus distinct values (NULL is one)."""
+        if self.kind != "unique":
+            return F.count_if(self.fails(df))
+        if self.column not in df.columns:
+            return F.count(F.lit(1))
+        c = F.col(f"`{self.column}`")
+        return F.count(F.lit(1)) - F.count_distinct(c) - F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
+
+
 #: The trip feed's rule suite, in evaluation order.
 TRIP_RULES: tuple[Rule, ...] = (
     Rule("VendorID", "not_null"),
@@ -107,43 +118,40 @@ TRIP_RULES: tuple[Rule, ...] = (
 )
 
 
-def rules_from_config(config: Mapping) -> list[Rule]:
-    """Build a suite from ``{column: {not_null, unique, min, max, allowed_values,
-    regex, data_type, expression}}``.  Entries that are not mappings are skipped.
-    Uniqueness is returned as a rule of kind ``unique``, which looks at all rows and
-    which only :func:`run_configured_suite` runs."""
-    rules: list[Rule] = []
-    for column, spec in config.items():
-        if not isinstance(spec, Mapping):
-            continue
-        if spec.get("not_null"):
-            rules.append(Rule(column, "not_null"))
-        if spec.get("unique"):
-            rules.append(Rule(column, "unique", error_code=ERR_DUPLICATE_KEY))
-        if spec.get("min") is not None or spec.get("max") is not None:
-            rules.append(Rule(column, "range", min_value=spec.get("min"), max_value=spec.get("max")))
-        if spec.get("allowed_values"):
-            rules.append(Rule(column, "allowed_values", allowed=tuple(spec["allowed_values"])))
-        if spec.get("regex"):
-            rules.append(Rule(column, "regex", pattern=spec["regex"]))
-        if spec.get("data_type"):
-            rules.append(Rule(column, "data_type", expected_type=spec["data_type"]))
-        if spec.get("expression"):
-            rules.append(Rule(column, "expression", expression=spec["expression"]))
+#: The field of a rule that takes the argument of a configured check.
+CHECK_ARGUMENTS = {"allowed_values": "allowed", "regex": "pattern", "data_type": "expected_type", "expression": "expression"}
+
+
+def configured_rules(config: Mapping[str, Mapping]) -> list[Rule]:
+    """The rules of a configuration ``{column: {check: argument}}``, in its order.
+
+    ``not_null`` and ``unique`` take True, ``range`` its least and greatest value (None
+    leaves an end open), the others their one argument.  The column ``*`` stands for whole rows."""
+    rules = []
+    for column, check, argument in ((column, *entry) for column, checks in config.items() for entry in checks.items()):
+        if check == "range":
+            fields = dict(zip(("min_value", "max_value"), argument, strict=True))
+        elif check in CHECK_ARGUMENTS:
+            fields = {CHECK_ARGUMENTS[check]: argument}
+        elif check in ("not_null", "unique") and argument is True:
+            fields = {}
+        else:
+            raise ValueError(f"unknown check {check!r}: {argument!r} for column {column!r}")
+        rules.append(Rule(column, check, **fields))
     return rules
 
 
 def rule_counts(df: DataFrame, rules: Sequence[Rule], group_by: Sequence[str] = ()) -> DataFrame:
-    """One fused aggregate: total rows, failures per rule and rows failing any rule.
+    """One fused aggregate: total rows, failures per rule and rows failing any rule that tests rows.
 
     Columns: ``group_by...``, ``total_records``, ``f0..fn``, ``rows_failing_any``.
     """
-    tests = [r.fails(df) for r in rules]
+    tests = [r.fails(df) for r in rules if r.kind != "unique"]
     any_fail = F.lit(False)
     for t in tests:
         any_fail = any_fail | t
     aggs = [F.count(F.lit(1)).alias("total_records")]
-    aggs += [F.count_if(t).alias(f"f{i}") for i, t in enumerate(tests)]
+    aggs += [r.failures(df).alias(f"f{i}") for i, r in enumerate(rules)]
     aggs.append(F.count_if(any_fail).alias("rows_failing_any"))
     grouped = df.groupBy(*group_by) if group_by else df.groupBy()
     return grouped.agg(*aggs)
@@ -206,19 +214,15 @@ def check_unique(df: DataFrame, columns: Sequence[str], rule_name: str, column_l
     )
 
 
-def run_configured_suite(df: DataFrame, config: Mapping) -> DataFrame:
-    """Each result of the rules that ``config`` states, uniqueness included, and whether
-    all of them pass.  A rule on a column that isn't there fails for every row; a
-    configuration without rules gives no rows."""
-    rules = rules_from_config(config)
-    results = df.sparkSession.createDataFrame([], "rule_name string, column string, passed boolean, total_records bigint, failed_records bigint, error_code string")
-    unique = [r for r in rules if r.kind == "unique" and r.column in df.columns]
-    by_row = [r for r in rules if r not in unique]
-    if by_row:
-        results = results.union(rule_results(df, by_row).select(*RULE_RESULT_COLUMNS))
-    for rule in unique:
-        results = results.union(check_unique(df, [rule.column], rule.rule_name, rule.column))
-    return results.withColumn("suite_passed", F.min("passed").over(_whole()))
+def run_configured_suite(df: DataFrame, config: Mapping[str, Mapping]) -> DataFrame:
+    """Each result of the rules that ``config`` states, and whether all of them pass.  A rule
+    on a column that isn't there fails for every row; a configuration without rules gives
+    no rows."""
+    rules = configured_rules(config)
+    if not rules:
+        schema = "rule_name string, column string, passed boolean, total_records bigint, failed_records bigint, error_code string, suite_passed boolean"
+        return df.sparkSession.createDataFrame([], schema)
+    return run_suite(df, rules).select(*RULE_RESULT_COLUMNS, "suite_passed")
 
 
 def check_reference(

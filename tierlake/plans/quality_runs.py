@@ -6,6 +6,8 @@ Each job reads its tables, applies operators from
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,7 +50,7 @@ def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 #: What the feed's columns must hold, as a team would keep it in a configuration file.
 FEED_CONFIG = {
     "Trip_Id": {"not_null": True, "unique": True},
-    "PULocationID": {"not_null": True, "min": 1, "max": 265},
+    "PULocationID": {"not_null": True, "range": (1, 265)},
     "store_and_fwd_flag": {"allowed_values": ["Y", "N"]},
     "tpep_pickup_datetime": {"regex": r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"},
     "total_amount": {"data_type": "double", "expression": "total_amount >= fare_amount"},
@@ -60,6 +62,38 @@ def configured_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.run_configured_suite(_feed(spark, data_dir), FEED_CONFIG)
 
 
+#: What the migrated trip table must hold.
+MIGRATED_TRIPS_CONFIG = {
+    "id": {"not_null": True, "unique": True},
+    "vendor_id": {"not_null": True, "allowed_values": (1, 2, 6, 7)},
+    "dropoff_location_id": {"range": (1, 265)},
+    "fare_amount": {"range": (0, None)},
+    "extras": {"regex": "^[a-z,]*$"},
+    "is_shared": {"data_type": "boolean"},
+    "*": {"expression": "total_amount >= fare_amount"},
+}
+
+
+def check_delivery(table: DataFrame, config: Mapping[str, Mapping], baseline: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """A delivered table's rule results with the suite's verdict, whether its columns drifted
+    from the baseline's and its score; and the drifted columns."""
+    rules = q.configured_rules(config)
+    drift = q.schema_drift(table.schema, baseline)
+    score = q.quality_score(table, rules).select("overall_score")
+    results = q.run_suite(table, rules).select(*q.RULE_RESULT_COLUMNS, "suite_passed", "suite_failed_records", F.lit(bool(drift)).alias("drift_detected"))
+    return results.crossJoin(score), table.sparkSession.createDataFrame(drift, q.SCHEMA_DRIFT_SCHEMA)  # one score
+
+
+def run_config_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured rules over the migrated trips, with drift from the source table and
+    score.  Both reports are stored."""
+    root = run_folder(configure(spark), "delivery-check")
+    results, drift = check_delivery(read_table(spark, data_dir, "migrated_trips"), MIGRATED_TRIPS_CONFIG, read_table(spark, data_dir, "legacy_trips").schema)
+    drift.coalesce(1).write.parquet(f"{root}/drift")
+    results.write.parquet(f"{root}/results")
+    return spark.read.parquet(f"{root}/results")
+
+
 def check_reference_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip rows whose pickup zone is not in the zone lookup (NULL fails)."""
     feed = _feed(spark, data_dir)
