@@ -181,6 +181,8 @@ class FactTable:
         (audit.withColumn("rows_updated", F.col("rows_read") - F.col("rows_inserted")).coalesce(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(f"{self.root}/audit"))
         self._replace(stage, touched)
+        for day in (set(days) & set(merged)) - {r[0] for r in batches.select(BATCH).distinct().collect()}:
+            empty_partition(batches, f"{self.root}/deliveries", BATCH, day)
         self.note(MERGED, digests)
 
     def withdraw(self, day: date | None) -> DataFrame:
