@@ -124,3 +124,21 @@ def test_the_second_run_of_the_daily_flow_changes_nothing(spark):
         ("2024-02-28", 1, 12.0), ("2024-03-01", 1, 25.0), ("2024-03-02", 1, 40.0), ("2024-03-03", 1, 50.0)]
     again = daily_load.run_daily_loads(spark, folder, root)
     assert set(again.rows().inputFiles()) == files and facts(again.rows()) == rows
+
+
+def test_refused_days_are_recovered(spark):
+    bad_day = [trip("03-04 09:00", "03-05", vendor=9, passengers=0, distance=600.0), trip("03-04 10:00", "03-05", vendor=None, pay=7),
+               trip("03-04 11:00", "03-05", total=8.0), trip("03-01 01:00", "03-05", total=26.0)]
+    folder = write_lake(spark, first_days() + last_day() + bad_day, failed={"bad"})
+    root = run_folder(spark, "daily")
+    table = daily_load.run_daily_loads(spark, folder, root, threshold=80.0)
+    assert date(2024, 3, 5) not in {r[0] for r in table.deliveries().select(BATCH).distinct().collect()}
+    [report] = daily_load.reload_refused(spark, folder, root).collect()
+    assert (str(report.landing_date), report.batch_rows, report.quarantined_rows, report.loaded, report.rows_inserted, report.rows_updated) == ("2024-03-05", 4, 2, True, 1, 1)
+    assert report.score_before < 80 < report.score_after
+    assert {("2024-03-01 01:00:00", 26.0, "20240305"), ("2024-03-04 11:00:00", 8.0, "20240305")} < set(totals(table.rows()))
+    mart = daily_load.stored_mart(table.rows(), root, "executive_mart")
+    assert {str(r.trip_date): float(r.gross_revenue) for r in mart.collect()}["2024-03-04"] == 8.0
+    assert spark.read.parquet(f"{root}/reload_quarantine").count() == 2
+    before = facts(table.rows())
+    assert daily_load.reload_refused(spark, folder, root).collect() == [report] and facts(table.rows()) == before

@@ -25,7 +25,7 @@ from tierlake.plans.quality_runs import EXECUTION_ID, QUARANTINED_AT, write_spli
 from tierlake.plans.trips import refine, successful_feed, write_silver
 from tierlake.session import configure, path_exists, run_folder
 from tierlake.sources.landing import land_feed, require_landed
-from tierlake.tables import read_table
+from tierlake.tables import FEED_COLUMNS, read_table
 
 GATE_THRESHOLD = 70.0
 
@@ -151,6 +151,54 @@ def withdraw_landing(spark: SparkSession, data_dir: str, landing_day: date | Non
     return report
 
 
+# --------------------------------------------------------------------------- refused days
+
+
+def reload_refused(spark: SparkSession, data_dir: str, root: str, threshold: float = GATE_THRESHOLD) -> DataFrame:
+    """Quarantines the bad rows of the landing days that the gate refused, scores the rest
+    again and merges the days that now pass.  Returns the report of all days reloaded so far.
+
+    What is left of a day is scored like any batch; if nothing is, it passes empty."""
+    p, table = LoadPaths(root), FactTable(spark, root)
+    refused = {day: digest for day, (state, digest) in table.log().items() if state == REFUSED}
+    schema = ("score_before double, batch_rows bigint, quarantined_rows bigint, score_after double, loaded boolean, "
+              f"rows_inserted bigint, rows_updated bigint, {BATCH} date")
+    if refused:
+        landed = rows_landed_on(spark.read.parquet(f"{p.landing}/rows").select(*FEED_COLUMNS), refused)
+        new = run_folder(spark, "reload")
+        q.tag_failures(wh.batch_silver(landed, read_table(spark, data_dir, "feed_manifests")), q.TRIP_RULES).write.parquet(f"{new}/tagged")
+        tagged, bad = spark.read.parquet(f"{new}/tagged"), F.size("_failed_rules") > 0
+        (tagged.where(bad).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(p.reload_quarantine))
+        clean = tagged.where(~bad).drop("_failed_rules", "_error_codes")
+        counts = tagged.groupBy(BATCH).agg(F.count("*").alias("batch_rows"), F.count_if(bad).alias("quarantined_rows"))
+        before = spark.read.parquet(p.gate).select(BATCH, F.col("overall_score").alias("score_before"))
+        score = F.coalesce("overall_score", F.lit(100.0))
+        (counts.join(before, BATCH).join(wh.batch_scores(clean), BATCH, "left")
+         .select("*", score.alias("score_after"), (score >= threshold).alias("loaded")).write.parquet(f"{new}/scores"))
+        scores = spark.read.parquet(f"{new}/scores")
+        passing = {r[0]: refused[r[0]] for r in scores.where("loaded").select(BATCH).collect()}  # one row a day
+        if passing:
+            batches = wh.batch_fact_rows(clean.where(F.col(BATCH).isin(list(passing))), wh.master_dimensions(spark, data_dir), wh.batch_scores(landed))
+            table.merge(batches, passing)
+            refresh_marts(table.rows(), root, table.touched_by(*passing))
+        audit = spark.read.schema(f"rows_read bigint, rows_inserted bigint, rows_updated bigint, {BATCH} date").parquet(f"{root}/audit")
+        merged = audit.where(F.col(BATCH).isin(list(passing))).drop("rows_read")
+        report = scores.join(merged, BATCH, "left").na.fill(0, ["rows_inserted", "rows_updated"])
+        (report.select(*[column.split()[0] for column in schema.split(", ")]).coalesce(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(p.reloads))
+    if not path_exists(spark, p.reloads):
+        return spark.createDataFrame([], schema).select(BATCH, *[c.split()[0] for c in schema.split(", ")[:-1]])
+    stored = spark.read.schema(schema).parquet(p.reloads)
+    return stored.select(BATCH, *[c for c in stored.columns if c != BATCH])
+
+
+def reload_refused_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the daily flow, then recovers the landing days that its gate refused."""
+    root = run_folder(spark, "recovered")
+    run_daily_loads(spark, data_dir, root)
+    return reload_refused(spark, data_dir, root)
+
+
 # --------------------------------------------------------------------------- flat table
 
 FLAT_COLUMNS = [
