@@ -1,4 +1,4 @@
-"""Numbering rows within groups of any size."""
+"""Numbering and following rows within groups of any size."""
 
 from __future__ import annotations
 
@@ -37,3 +37,24 @@ def number_in_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     found = numbered.withColumn("_group", group).join(F.broadcast(carried), ["_range", "_group"], "left")
     return found.select(
         *columns, (F.col("row_no") + F.coalesce("_before", F.lit(0))).cast("int").alias("row_no"), F.coalesce("_first", "first").alias("first"))
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Adds ``next``: the ``values``, as a struct, of the row that follows by ``order`` within
+    the group of equal ``keys`` (NULLs equal), or NULL for the last.  ``order`` must not tie.
+
+    Groups of any size are split over ranges, as in :func:`number_in_groups`; the last row
+    of a range looks at the first one of the next range."""
+    spark, folder = rows.sparkSession, run_folder(rows.sparkSession, "followed")
+    columns, keys = rows.columns, list(keys)
+    line = [F.col(c).asc_nulls_first() for c in [*keys, *order]]
+    rows.repartitionByRange(*line).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    value = F.struct(*values)
+    followed = stored.withColumn("next", F.lead(value).over(Window.partitionBy("_range", *keys).orderBy(*line[len(keys):])))
+    group = F.struct(*[F.struct(F.col(k).isNotNull().alias("known"), F.col(k).alias("value")).alias(k) for k in keys])
+    heads = stored.groupBy("_range").agg(F.min(F.struct(group.alias("_group"), F.struct(*order), value.alias("_head"))).alias("h"))
+    # one row a range
+    carried = heads.select(F.lag("_range").over(Window.orderBy("_range")).alias("_range"), "h._group", "h._head")
+    found = followed.withColumn("_group", group).join(F.broadcast(carried), ["_range", "_group"], "left")
+    return found.select(*columns, F.coalesce("next", "_head").alias("next"))
