@@ -27,6 +27,19 @@ def test_pieces_match_the_library(spark, small_dir, path):
     assert wrong == []
 
 
+@pytest.mark.parametrize("part, setting, value", [
+    ("trainer_spec", "model_type", 1), ("normalizer_spec", "remove_extra_whitespaces", True), ("normalizer_spec", "add_dummy_prefix", False)])
+def test_models_of_another_kind_are_refused(path, tmp_path, part, setting, value):
+    spec = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    with open(path, "rb") as file:
+        spec.ParseFromString(file.read())
+    setattr(getattr(spec, part), setting, value)
+    other = tmp_path / "other.model"
+    other.write_bytes(spec.SerializeToString())
+    with pytest.raises(ValueError, match="not"):
+        load(str(other))
+
+
 def test_documents_come_back_whole(spark, path):
     rows = [*enumerate(ODD), (None, None), (3, "again")]
     found = encode_documents(spark.createDataFrame(rows, "pieces long, text string"), path).collect()

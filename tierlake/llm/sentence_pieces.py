@@ -60,12 +60,20 @@ class _Lookup:
 
 
 class PieceTransducer:
-    """Encodes and decodes with a SentencePiece model of the BPE type."""
+    """Encodes and decodes with a SentencePiece model of the BPE type, without character
+    mappings; other models are refused."""
 
     def __init__(self, path: str):
         import sentencepiece
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
+        spec = ModelProto.FromString(model.serialized_model_proto())
+        training, rules = spec.trainer_spec, spec.normalizer_spec
+        if training.model_type != training.BPE or training.treat_whitespace_as_suffix:
+            raise ValueError(f"{path} is not a BPE model with a space before each word")
+        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not (rules.add_dummy_prefix and rules.escape_whitespaces):
+            raise ValueError(f"{path} normalises texts by rules that are not supported")
         self.size = model.get_piece_size()
         names = [model.id_to_piece(i) for i in range(self.size)]
         self.bytes = np.full(256, model.unk_id(), np.int32)
