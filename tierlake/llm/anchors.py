@@ -5,11 +5,16 @@ its runs of ``gram`` items.  Equal windows have equal anchors at equal places,
 so they can only be found among spans with one anchor hash.  Neighbouring
 windows mostly share their anchor; such a run of window starts is one span,
 about one per ``(size - gram) / 2`` items.
+
+The spans of one anchor are compared in one task.  An anchor in a very common
+phrase can have any number of them, so beyond ``CROWD`` spans their windows are
+dealt one by one over all tasks, by the window's own hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +84,8 @@ SPAN_SCHEMA = "anchor long, content long, doc long, start int, count int, place
 #: state: an open span still has to be compared; all windows of a covered one
 #: are repeats; those of a mixed one may be, and their content must be compared.
 OPEN, COVERED, MIXED = 0, 1, 2
+#: Spans of one anchor that a task compares by content.
+CROWD = 1000
 
 
 def _to_batch(spans: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -94,6 +101,21 @@ def _later(spans: dict[str, np.ndarray], lead: np.ndarray, across: bool) -> np.n
     return after if across else after | ((spans["doc"] == spans["doc"][lead]) & (spans["start"] > spans["start"][lead]))
 
 
+def _ranked(spans: dict[str, np.ndarray], across: bool) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The spans by anchor, content and place in the corpus, and whether each repeats
+    the first one of its content."""
+    order = np.lexsort((spans["start"], spans["doc"], spans["content"], spans["anchor"]))
+    spans = {k: v[order] for k, v in spans.items()}
+    new = np.ones(len(order), bool)
+    new[1:] = (spans["anchor"][1:] != spans["anchor"][:-1]) | (spans["content"][1:] != spans["content"][:-1])
+    return spans, _later(spans, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)), across)
+
+
+def _spread(spans: dict[str, np.ndarray]) -> np.ndarray:
+    """Keys that deal settled spans evenly, as they take no part in a comparison."""
+    return mix(spans["doc"].astype(np.uint64) * np.uint64(0x9E3779B1) + spans["start"].astype(np.uint64))
+
+
 def find_spans(unit: str, size: int, gram: int, across: bool) -> Callable:
     """The task that lists spans.  Repeats within a batch are settled at once, so
     a passage that many documents share leaves a batch only once."""
@@ -103,15 +125,9 @@ def find_spans(unit: str, size: int, gram: int, across: bool) -> Callable:
             spans = batch_spans(batch, unit, size, gram)
             if not spans:
                 continue
-            order = np.lexsort((spans["start"], spans["doc"], spans["content"], spans["anchor"]))
-            spans = {k: v[order] for k, v in spans.items()}
-            new = np.ones(len(order), bool)
-            new[1:] = (spans["anchor"][1:] != spans["anchor"][:-1]) | (spans["content"][1:] != spans["content"][:-1])
-            covered = _later(spans, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0)), across)
+            spans, covered = _ranked(spans, across)
             spans["state"] = np.where(covered, COVERED, OPEN)
-            # settled spans take no part in the comparison: spread them evenly
-            spread = mix(spans["doc"].astype(np.uint64) * np.uint64(0x9E3779B1) + spans["start"].astype(np.uint64))
-            spans["anchor"] = np.where(covered, spread, spans["anchor"])
+            spans["anchor"] = np.where(covered, _spread(spans), spans["anchor"])
             yield _to_batch(spans)
 
     return task
@@ -155,8 +171,35 @@ def settle_spans(across: bool) -> Callable:
     return task
 
 
-def cut_spans(unit: str, size: int) -> Callable:
-    """The task that adds to each span its content: bytes or 64-bit word hashes."""
+CUT_SCHEMA = "anchor long, doc long, start int, count int, place int, content binary"
+#: The place of a window that is known to be a repeat.
+SETTLED = -1
+
+
+def _cut_batch(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray, place: np.ndarray, content: pa.Array) -> pa.RecordBatch:
+    whole = (pa.array(np.asarray(v).astype(np.int32)) for v in (start, count, place))
+    return pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(doc), *whole, content], ["anchor", "doc", "start", "count", "place", "content"])
+
+
+def _lone_windows(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray, across: bool) -> Iterator[pa.RecordBatch]:
+    """Windows without content, keyed by their hash.  Those that repeat another one of
+    the same slice are settled at once and leave as runs."""
+    windows, covered = _ranked({"anchor": hashes, "content": hashes, "doc": doc, "start": start}, across)
+    first = {k: v[~covered] for k, v in windows.items()}
+    yield _cut_batch(first["anchor"], first["doc"], first["start"], np.ones(len(first["doc"])), np.zeros(len(first["doc"])), pa.nulls(len(first["doc"]), pa.binary()))
+    order = np.lexsort((windows["start"][covered], windows["doc"][covered]))
+    if len(order):
+        doc, start = windows["doc"][covered][order], windows["start"][covered][order]
+        new = np.ones(len(order), bool)
+        new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
+        at = np.flatnonzero(new)
+        runs = {"doc": doc[at], "start": start[at]}
+        yield _cut_batch(_spread(runs), runs["doc"], runs["start"], np.diff(np.append(at, len(order))), np.full(len(at), SETTLED), pa.nulls(len(at), pa.binary()))
+
+
+def cut_spans(unit: str, size: int, across: bool) -> Callable:
+    """The task that adds to each span its content: bytes or 64-bit word hashes.
+    Spans of a crowded anchor leave as single windows instead."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,11 +218,46 @@ def cut_spans(unit: str, size: int) -> Callable:
                 starts = first[text] + spans["start"][own]
                 lengths = spans["count"][own].astype(np.int64) + size - 1
                 fits = starts + lengths <= first[text + 1]  # else another row with this id has the span
+                ids = batch.column("doc_id").to_numpy()[row:end][text]
+                alone = fits & spans["crowded"][own]
+                if alone.any():
+                    counts = spans["count"][own][alone].astype(np.int64)
+                    at = ragged(starts[alone], counts)
+                    hashes = mix(Spans(byte_values(values) if unit == "byte" else values).raw(at, at + size))
+                    yield from _lone_windows(hashes, np.repeat(ids[alone], counts), ragged(spans["start"][own][alone].astype(np.int64), counts), across)
+                fits &= ~alone
                 cut = values[ragged(starts[fits], lengths[fits])]
                 ends = np.concatenate([[0], np.cumsum(lengths[fits] * values.itemsize)]).astype(np.int32)
                 content = pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(cut))])
-                ids = batch.column("doc_id").to_numpy()[row:end][text][fits]
-                yield pa.RecordBatch.from_arrays([pa.array(spans["anchor"][own][fits]), pa.array(ids), *(pa.array(spans[k][own][fits]) for k in ("start", "count", "place")), content], ["anchor", "doc", "start", "count", "place", "content"])
+                yield _cut_batch(spans["anchor"][own][fits], ids[fits], *(spans[k][own][fits] for k in ("start", "count", "place")), content)
+
+    return task
+
+
+def compare_spans(compare: Callable, across: bool) -> Callable:
+    """The task that finds repeats.  Single windows come first, in the order of the
+    corpus within each hash, and only the first one of a hash is kept in memory; all
+    other spans are left to ``compare``."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, lead = ["doc", "start", "count"], None
+        for batch in batches:
+            lone = batch.column("content").null_count
+            windows = {k: batch.column(k).to_numpy()[:lone] for k in ("anchor", "place", *names)}
+            known = windows["place"] == SETTLED
+            yield pa.RecordBatch.from_arrays([pa.array(windows[k][known]) for k in names], names)
+            windows = {k: v[~known] for k, v in windows.items()}
+            if len(windows["doc"]):
+                if lead is not None:
+                    windows = {k: np.concatenate([lead[k], v]) for k, v in windows.items()}
+                new = np.ones(len(windows["doc"]), bool)
+                new[1:] = windows["anchor"][1:] != windows["anchor"][:-1]
+                first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+                covered = _later(windows, first, across)
+                yield pa.RecordBatch.from_arrays([pa.array(windows[k][covered]) for k in names], names)
+                lead = {k: v[first[-1] : first[-1] + 1] for k, v in windows.items()}
+            if lone < batch.num_rows:
+                yield from compare(chain([batch.slice(lone)], batches))
 
     return task
 
@@ -234,16 +312,19 @@ def join_repeats(documents: DataFrame, unit: str, size: int, gram: int, across:
         .write.parquet(folder)
     )
     spans = spark.read.schema(SPAN_SCHEMA).parquet(folder)
-    wanted = spans.where(F.col("state") == MIXED).groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("anchor", "start", "count", "place")).alias("spans"))
-    mixed = (
+    mixed = spans.where(F.col("state") == MIXED)
+    crowds = mixed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("anchor", F.lit(True).alias("_crowded"))
+    span = F.struct("anchor", "start", "count", "place", F.coalesce("_crowded", F.lit(False)).alias("crowded"))
+    wanted = mixed.join(crowds, "anchor", "left").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(span).alias("spans"))
+    compared = (
         keyed.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id")
-        .mapInArrow(cut_spans(unit, size), "anchor long, doc long, start int, count int, place int, content binary")
+        .mapInArrow(cut_spans(unit, size, across), CUT_SCHEMA)
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "doc", "start")
-        .mapInArrow(compare, "doc long, start int, count int")
+        .sortWithinPartitions(F.col("content").isNotNull(), "anchor", "doc", "start")
+        .mapInArrow(compare_spans(compare, across), "doc long, start int, count int")
     )
     repeats = (
-        spans.where(F.col("state") == COVERED).select("doc", "start", "count").unionByName(mixed)
+        spans.where(F.col("state") == COVERED).select("doc", "start", "count").unionByName(compared)
         .groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
     )
     return documents.join(repeats.hint("shuffle_hash"), "doc_id", "left")
