@@ -145,3 +145,12 @@ def test_score_takes_the_rounded_duplicate_percentage(spark):
     rows = [(i,) for i in range(13)] + [(0,)]  # one in 14 is 7.142857 %, rounded to 7.14
     [score] = q.quality_score(spark.createDataFrame(rows, "n int"), rules=[]).collect()
     assert (score.completeness, score.uniqueness, score.validity, score.overall_score, score.grade) == (100.0, 92.86, 100.0, 98.22, "A")
+
+
+def test_equal_rows_are_found_whatever_their_types(spark):
+    """NULLs count by their column, both zeros are equal, and so are NaNs."""
+    rows = [("a", None, 0.0, {"k": 1, "l": 2}), (None, "a", 0.0, {"k": 1}), ("a", None, -0.0, {"l": 2, "k": 1}),
+            (None, None, float("nan"), None), (None, None, float("nan"), None), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "a string, `b.c` string, x double, m map<string,int>")
+    profile = q.profile_table(df, "t").first()
+    assert (profile.row_count, profile.duplicate_rows) == (6, 2)

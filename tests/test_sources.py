@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from small_lake import trip, write_lake
 from tierlake.session import run_folder
 from tierlake.sources import files, landing
 
@@ -61,6 +62,28 @@ def test_land_twice_leaves_rows_unchanged(spark, small_dir):
     assert stored.filter(F.col("source") != "city_taxi").count() == 0
 
 
+def test_fingerprints_tell_new_and_changed_files(spark):
+    day = [trip("03-01 01:00", "03-01"), trip("03-01 02:00", "03-02")]
+    folder = write_lake(spark, day)
+    states = lambda: {r.path: r.state for r in landing.file_fingerprints_job(spark, folder).collect()}
+    first = states()
+    assert len(first) == 2 and set(first.values()) == {"new"}
+    assert states() == dict.fromkeys(first, "unchanged")
+    write_lake(spark, [*day, trip("03-01 03:00", "03-02")], folder)
+    later = states()
+    assert sorted(later.values()) == ["missing", "new", "unchanged"]  # the second day was landed anew
+    assert later[next(p for p in first if "day=1/" in p)] == "unchanged"
+    assert sorted(states().values()) == ["unchanged", "unchanged"]
+    ledger = run_folder(spark, "ledger")
+    texts = run_folder(spark, "texts")
+    copy = lambda text: spark.createDataFrame([(text,)], "text string").coalesce(1).write.mode("append").parquet(texts)
+    copy("a")
+    [found] = landing.track_fingerprints(spark, texts, ledger).collect()
+    noted = spark.createDataFrame([(found.path, 1, "0" * 64, found.modified_at, "new", 2)], landing.FINGERPRINT_SCHEMA)
+    noted.write.mode("append").partitionBy("run").parquet(ledger)
+    assert [r.state for r in landing.track_fingerprints(spark, texts, ledger).collect()] == ["changed"]
+
+
 def test_a_failed_landing_is_a_result(spark, small_dir, monkeypatch):
     monkeypatch.setattr(landing, "batch_manifests", lambda feed: 1 / 0)
     assert [tuple(r) for r in landing.land_trip_feed(spark, small_dir).collect()] == [("city_taxi", "yellow_trips", None, 0, 0)]

@@ -141,6 +141,32 @@ def test_recovery_time_is_to_the_next_success(spark):
     assert telemetry.slo_report(runs).first().mttr_min == 25.0
 
 
+def test_recovery_can_take_days(spark):
+    """The next success is days later, past a day without one; a success at the moment of failure doesn't count."""
+    at = lambda day, minute: T0.replace(hour=0, minute=0) + dt.timedelta(days=day, minutes=minute)
+    rows = [(0, 60, "FAILED"), (0, 60, "SUCCESS"), (1, 0, "FAILED"), (3, 60, "SUCCESS"), (3, 90, "SUCCESS"), (4, 0, "FAILED")]
+    runs = spark.createDataFrame([(str(i), "p", "pipeline", at(d, m), at(d, m), s, 1) for i, (d, m, s) in enumerate(rows)]
+                                 + [("x", "p", "pipeline", at(0, 0), None, "FAILED", 1)], RUNS)
+    report = telemetry.slo_report(runs).first()
+    assert (report.runs, report.ok, report.mttr_min) == (7, 3, (3 * 1440 + 2 * 1440 + 60) / 2)
+
+
+def test_burn_rates_match_runs_counted_one_by_one(spark):
+    start = dt.datetime(2024, 1, 1)
+    runs = [(start + dt.timedelta(minutes=30 * i * (1 + i % 3)), "FAILED" if i % 7 == 0 else "SUCCESS") for i in range(400)]
+    table = spark.createDataFrame([(str(i), "p", "pipeline", t, t, s, 1) for i, (t, s) in enumerate(runs)], RUNS)
+    hour = dt.timedelta(hours=1)
+    found = telemetry.rolling_slo_burn(table).collect()
+    assert len(found) == len({t.replace(minute=0) for t, _ in runs})
+    for row in found:
+        end = row.hour_start + hour
+        last = lambda hours: [s for t, s in runs if end - hours * hour < t <= end]
+        rate = lambda status, hours, scale: pytest.approx(scale * last(hours).count(status) / len(last(hours))) if last(hours) else None
+        assert (row.attainment_7d, row.attainment_30d) == (rate("SUCCESS", 168, 100), rate("SUCCESS", 720, 100))
+        # a run on the hour starts its own hour, but ends the window of the one before
+        assert (row.burn_1h, row.burn_6h) == (rate("FAILED", 1, 1000), rate("FAILED", 6, 1000))
+
+
 def test_cutover_needs_tables(spark):
     v = spark.createDataFrame([], "passed boolean")
     lag = spark.createDataFrame([(1.0,)], "lag_seconds double")

@@ -119,12 +119,17 @@ def slo_report(runs: DataFrame, as_of: str = AS_OF) -> DataFrame:
     done = runs.filter(st != "RUNNING").withColumn("_st", st)
     secs = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6
     end_us = F.unix_micros("ended_at")
-    # Next success strictly after each failure, per pipeline (run history is
-    # operational metadata, orders of magnitude smaller than the data).  Read
-    # backwards, so that the frame grows and each run is added once.
-    w = Window.partitionBy("pipeline_name").orderBy((-end_us)).rangeBetween(Window.unboundedPreceding, -1)
-    nxt = F.min(F.when(F.col("_st") == "SUCCESS", end_us)).over(w)
-    with_next = done.withColumn("_next_ok", F.when((F.col("_st") == "FAILED") & F.col("ended_at").isNotNull(), nxt))
+    # The next success after a failure is one of the same day or the first of a later
+    # day, so no task needs all runs of a pipeline.  Windows read backwards: their frame
+    # grows and each run is added once.
+    done = done.withColumn("_day", F.to_date("ended_at"))
+    ok_us = F.when(F.col("_st") == "SUCCESS", end_us)
+    since = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    days = done.where(F.col("_day").isNotNull()).groupBy("pipeline_name", "_day").agg(F.min(ok_us).alias("_first_ok"))
+    days = days.select("pipeline_name", "_day", F.min("_first_ok").over(since(["pipeline_name"], -F.unix_date("_day"))).alias("_later_ok"))
+    nxt = F.coalesce(F.min(ok_us).over(since(["pipeline_name", "_day"], -end_us)), "_later_ok")
+    with_next = done.join(days, ["pipeline_name", "_day"], "left").withColumn(
+        "_next_ok", F.when((F.col("_st") == "FAILED") & F.col("ended_at").isNotNull(), nxt))
     g = with_next.groupBy("pipeline_name").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("_st") == "SUCCESS").alias("ok"),
@@ -151,19 +156,23 @@ def slo_report(runs: DataFrame, as_of: str = AS_OF) -> DataFrame:
 def rolling_slo_burn(runs: DataFrame, objective: float = 99.9) -> DataFrame:
     """Per pipeline and UTC hour with a finished run: attainment over the
     trailing 7 and 30 days and burn rates over the trailing 1 and 6 hours, each
-    window ending at (and including) the hour's end."""
+    window ending at (and including) the hour's end.
+
+    Windows are whole hours long, so runs are summed by hour first; a run on the hour
+    belongs to the one it ends."""
     budget = (100.0 - objective) / 100.0
     st = _status()
     fin = runs.filter(st != "RUNNING").select(
         "pipeline_name", F.unix_micros("started_at").alias("t"),
         (st == "SUCCESS").cast("int").alias("ok"), (st == "FAILED").cast("int").alias("bad"), F.lit(1).alias("n"),
         F.lit(0).alias("probe"))
-    fin = fin.groupBy("pipeline_name", "t").agg(F.sum("ok").alias("ok"), F.sum("bad").alias("bad"), F.sum("n").alias("n"),
-                                                 F.lit(0).alias("probe"))
+    hour_end = F.col("t") + F.pmod(-F.col("t"), F.lit(3600000000))
+    by_hour = fin.groupBy("pipeline_name", hour_end.alias("t")).agg(
+        F.sum("ok").alias("ok"), F.sum("bad").alias("bad"), F.sum("n").alias("n"), F.lit(0).alias("probe"))
     hours = fin.select("pipeline_name", ((F.floor(F.col("t") / 3600000000) + 1) * 3600000000).cast("bigint").alias("t")).distinct()
     probes = hours.select("pipeline_name", "t", F.lit(0).cast("bigint").alias("ok"), F.lit(0).cast("bigint").alias("bad"),
                           F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("probe"))
-    rows = fin.unionByName(probes)
+    rows = by_hour.unionByName(probes)
 
     def trailing(us: int) -> Window:
         return Window.partitionBy("pipeline_name").orderBy("t").rangeBetween(-(us - 1), 0)
