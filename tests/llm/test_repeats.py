@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from tierlake.llm import anchors
+from tierlake.llm import anchors, substring_dedup, suffix_dedup
 from tierlake.llm.substring_dedup import SuffixAutomaton, remove_repeated_passages
 from tierlake.llm.suffix_dedup import remove_repeated_strings
 from tierlake.llm.tokens import Spans, Words, byte_values
@@ -22,10 +22,11 @@ def corpus(seed: int) -> list[tuple]:
     return [*rows, (40, None), (41, ""), (42, "a" * 300), (43, "xy" * 90), (44, rows[3][1]), (45, rows[3][1] + " "), (None, rows[3][1]), (46, "\t \n"), (47, "a" * 130)]
 
 
-@pytest.fixture(params=[anchors.CROWD, 3, 0], ids=["by content", "some window by window", "all window by window"])
+@pytest.fixture(params=[1000, 3, 0], ids=["by content", "some window by window", "all window by window"])
 def crowd(request, monkeypatch):
     """How many spans of one anchor are compared by content."""
-    monkeypatch.setattr(anchors, "CROWD", request.param)
+    for module in (suffix_dedup, substring_dedup):
+        monkeypatch.setattr(module, "CROWD", request.param)
 
 
 @pytest.mark.usefixtures("crowd")
@@ -74,9 +75,8 @@ def test_repeated_rows_and_no_rows(spark):
         assert remove(documents.where("false"), size=4).collect() == []
 
 
-def test_a_phrase_with_many_surroundings_is_dealt_over_tasks(spark, monkeypatch):
+def test_a_phrase_with_many_surroundings_is_dealt_over_tasks(spark):
     """Texts made up around one phrase: each task compares few of them by content."""
-    monkeypatch.setattr(anchors, "CROWD", 50)
     phrase = " ".join(f"p{i}" for i in range(12))
     rows = [(i, f"{' '.join(f'a{i}x{j}' for j in range(4))} {phrase} {' '.join(f'b{i}x{j}' for j in range(4))}") for i in range(400)]
 
@@ -86,7 +86,7 @@ def test_a_phrase_with_many_surroundings_is_dealt_over_tasks(spark, monkeypatch)
         yield from ()
 
     documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
-    found = anchors.join_repeats(documents, "word", 10, 4, True, no_crowd).select("doc_id", "repeats").collect()
+    found = anchors.join_repeats(documents, "word", 10, 4, True, no_crowd, crowd=50).select("doc_id", "repeats").collect()
     starts = {r.doc_id: sorted(s for run in r.repeats or [] for s in range(run["start"], run["start"] + run["count"])) for r in found}
     assert starts == {0: []} | {i: [4, 5, 6] for i in range(1, 400)}
 

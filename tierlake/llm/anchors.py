@@ -7,7 +7,7 @@ windows mostly share their anchor; such a run of window starts is one span,
 about one per ``(size - gram) / 2`` items.
 
 The spans of one anchor are compared in one task.  An anchor in a very common
-phrase can have any number of them, so beyond ``CROWD`` spans their windows are
+phrase can have any number of them, so beyond a stated number their windows are
 dealt one by one over all tasks, by the window's own hash.
 """
 
@@ -84,8 +84,6 @@ SPAN_SCHEMA = "anchor long, content long, doc long, start int, count int, place
 #: state: an open span still has to be compared; all windows of a covered one
 #: are repeats; those of a mixed one may be, and their content must be compared.
 OPEN, COVERED, MIXED = 0, 1, 2
-#: Spans of one anchor that a task compares by content.
-CROWD = 1000
 
 
 def _to_batch(spans: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -292,13 +290,14 @@ def window_runs(spans: pa.Table, span: np.ndarray, offset: np.ndarray) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(doc[span[at]]), pa.array((start[span[at]] + offset[at]).astype(np.int32)), pa.array(counts.astype(np.int32))], ["doc", "start", "count"])
 
 
-def join_repeats(documents: DataFrame, unit: str, size: int, gram: int, across: bool, compare: Callable) -> DataFrame:
+def join_repeats(documents: DataFrame, unit: str, size: int, gram: int, across: bool, compare: Callable, crowd: int) -> DataFrame:
     """Documents with the list of their repeated windows, as runs of window starts.
 
     ``documents`` has the columns doc_id (long) and text, others are carried.
     A window is repeated if an equal one starts earlier: in a document with a
     smaller id or, unless ``across``, further ahead in its own.  ``compare`` is
-    the task that finds the repeats among the spans of one anchor by content.
+    the task that finds the repeats among the spans of one anchor by content; of
+    anchors with more than ``crowd`` spans it gets none.
     Adds ``repeats``: array of (start, count), null where there is none."""
     spark = documents.sparkSession
     keyed = documents.where("doc_id is not null")
@@ -313,7 +312,7 @@ def join_repeats(documents: DataFrame, unit: str, size: int, gram: int, across:
     )
     spans = spark.read.schema(SPAN_SCHEMA).parquet(folder)
     mixed = spans.where(F.col("state") == MIXED)
-    crowds = mixed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("anchor", F.lit(True).alias("_crowded"))
+    crowds = mixed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("anchor", F.lit(True).alias("_crowded"))
     span = F.struct("anchor", "start", "count", "place", F.coalesce("_crowded", F.lit(False)).alias("crowded"))
     wanted = mixed.join(crowds, "anchor", "left").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(span).alias("spans"))
     compared = (

@@ -24,6 +24,8 @@ from tierlake.llm.tokens import Words, ragged, text_slices
 SIZE = 50
 #: Words of the anchor within a passage.
 GRAM = 16
+#: Passages of one anchor that one automaton holds, at about 30 KB each.
+CROWD = 1000
 
 
 class SuffixAutomaton:
@@ -117,7 +119,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     are kept whole and remove nothing.  Rows that share an id count as one document:
     what is removed from one is removed at the same place from the others."""
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"), F.struct(*(F.col(f"`{c}`") for c in documents.columns if c not in (id_column, text_column)), F.lit(0).alias("_")).alias("rest"))
-    joined = join_repeats(texts, "word", size, min(GRAM, size), True, match_passages(size))
+    joined = join_repeats(texts, "word", size, min(GRAM, size), True, match_passages(size), CROWD)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,6 +24,8 @@ from tierlake.llm.tokens import ragged, text_slices
 SIZE = 100
 #: Bytes of the anchor within a string.
 GRAM = 40
+#: Spans of one anchor that one task sorts, at about 3 KB each.
+CROWD = 20_000
 
 
 def tied(groups: np.ndarray, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +86,7 @@ def remove_repeated_strings(documents: DataFrame, id_column: str = "doc_id", tex
     removed at the same place from the others."""
     gram = min(GRAM, size)
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    joined = join_repeats(texts, "byte", size, gram, False, sort_windows(size))
+    joined = join_repeats(texts, "byte", size, gram, False, sort_windows(size), CROWD)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
