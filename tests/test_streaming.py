@@ -114,3 +114,21 @@ def test_windows_leave_the_stream_once(spark):
     assert sorted((str(r.window_start), r.failures) for r in result.collect()) == [
         ("2024-01-01 10:00:00", 2), ("2024-01-01 10:05:00", 1), ("2024-01-02 10:00:00", 1), ("2024-01-03 08:59:00", 1)]
     assert emitted == [0, 2, 4]
+
+
+@pytest.fixture(scope="module")
+def folder_lake(spark, small_dir):
+    """The lake's tables, each stored as a folder of two files."""
+    folder = run_folder(spark, "folder-lake")
+    for table in ("row_changes", "legacy_trips", "migrated_trips", "trip_feed", "metric_points", "taxi_zones", "fleet_operators"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(2).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    jobs.apply_change_stream,
+])
+def test_a_table_may_be_a_folder_of_files(spark, small_dir, folder_lake, job):
+    rows = lambda folder: sorted(map(repr, job(spark, folder).collect()))
+    found = rows(folder_lake)
+    assert found and found == rows(small_dir)

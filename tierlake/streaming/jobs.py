@@ -12,7 +12,7 @@ from tierlake.session import configure, input_version, lake_folder, run_folder
 from tierlake.streaming import arrivals as ar
 from tierlake.streaming.changes import apply_to_replica, run_change_stream
 from tierlake.functions import exact_timestamp
-from tierlake.tables import FEED_COLUMNS, read_table, utc_timestamps
+from tierlake.tables import FEED_COLUMNS, read_table, table_files, utc_timestamps
 
 
 def progress_folder(spark: SparkSession, data_dir: str, name: str, table: str) -> str:
@@ -28,8 +28,7 @@ def progress_folder(spark: SparkSession, data_dir: str, name: str, table: str) -
 def replicate(spark: SparkSession, data_dir: str, root: str, max_files: int | None = None) -> DataFrame:
     """Drain the change log into the state table and return the state."""
     state = f"{root}/change_state"
-    run_change_stream(spark, data_dir.rstrip("/"), "row_changes.parquet", state, f"{root}/checkpoint",
-                      max_files=max_files)
+    run_change_stream(spark, *table_files(spark, data_dir, "row_changes"), state, f"{root}/checkpoint", max_files=max_files)
     return spark.read.parquet(state)
 
 
