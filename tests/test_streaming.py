@@ -127,6 +127,7 @@ def folder_lake(spark, small_dir):
 
 @pytest.mark.parametrize("job", [
     jobs.apply_change_stream,
+    jobs.reconcile_after_changes,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, small_dir, folder_lake, job):
     rows = lambda folder: sorted(map(repr, job(spark, folder).collect()))
