@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from small_lake import trip, write_lake
+from tierlake.plans.migration_run import migrate_trip_table
 from tierlake.session import run_folder
 from tierlake.streaming import arrivals as ar, jobs
 from tierlake.streaming.changes import apply_to_replica, run_change_stream
@@ -128,6 +129,7 @@ def folder_lake(spark, small_dir):
 @pytest.mark.parametrize("job", [
     jobs.apply_change_stream,
     jobs.reconcile_after_changes,
+    migrate_trip_table,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, small_dir, folder_lake, job):
     rows = lambda folder: sorted(map(repr, job(spark, folder).collect()))

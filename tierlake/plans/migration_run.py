@@ -13,7 +13,7 @@ from tierlake.operators import reconcile as rc
 from tierlake.plans import migration as mg
 from tierlake.session import configure, input_version, lake_folder, path_exists
 from tierlake.streaming.changes import apply_to_replica, latest_changes, run_change_stream
-from tierlake.tables import read_table
+from tierlake.tables import read_table, table_files
 
 #: The greatest replication lag, in seconds, at which the target may take over.
 MAX_LAG = 5.0
@@ -29,7 +29,7 @@ def catch_up(spark: SparkSession, data_dir: str, snapshot: DataFrame, root: str)
     """The target table: the snapshot with the change log applied, renamed and converted."""
     path = f"{root}/fact_taxi_trips"
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        run_change_stream(spark, data_dir.rstrip("/"), "row_changes.parquet", f"{root}/changes", f"{root}/checkpoint")
+        run_change_stream(spark, *table_files(spark, data_dir, "row_changes"), f"{root}/changes", f"{root}/checkpoint")
         state = spark.read.parquet(f"{root}/changes")
         mg.target_trips(apply_to_replica(snapshot, state)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
