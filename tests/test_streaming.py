@@ -9,6 +9,7 @@ from small_lake import trip, write_lake
 from tierlake.plans.migration_run import migrate_trip_table
 from tierlake.session import run_folder
 from tierlake.streaming import arrivals as ar, jobs
+from tierlake.streaming.assertions import stream_quality_assertions
 from tierlake.streaming.changes import apply_to_replica, run_change_stream
 
 SCHEMA = ("change_seq bigint, log_file string, log_position bigint, source_table string, op string, row_key bigint, "
@@ -130,6 +131,7 @@ def folder_lake(spark, small_dir):
     jobs.apply_change_stream,
     jobs.reconcile_after_changes,
     migrate_trip_table,
+    stream_quality_assertions,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, small_dir, folder_lake, job):
     rows = lambda folder: sorted(map(repr, job(spark, folder).collect()))

@@ -11,7 +11,7 @@ from tierlake.operators.quality import TRIP_RULES, Rule
 from tierlake.session import configure
 from tierlake.streaming import arrivals as ar
 from tierlake.streaming.jobs import progress_folder
-from tierlake.tables import utc_timestamps
+from tierlake.tables import table_files, utc_timestamps
 
 #: The share of rejected rows, in percent, above which an hour raises an alert.
 ALERT_ABOVE = 10.0
@@ -52,4 +52,5 @@ def stream_quality_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures of the trip rules per hour of arrival, with an alert if many rows are rejected."""
     configure(spark)
     root = progress_folder(spark, data_dir, "assertions", "trip_feed")
-    return assert_arrivals(spark, data_dir.rstrip("/"), root, glob="trip_feed.parquet")
+    folder, files = table_files(spark, data_dir, "trip_feed")
+    return assert_arrivals(spark, folder, root, glob=files)
