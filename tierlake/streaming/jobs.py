@@ -118,7 +118,8 @@ def stream_refine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously clean the trip feed; returns the silver sink's rows."""
     configure(spark)
     root = progress_folder(spark, data_dir, "clean-trips", "trip_feed")
-    return run_refine_stream(spark, data_dir.rstrip("/"), root, glob="trip_feed.parquet")
+    folder, files = table_files(spark, data_dir, "trip_feed")
+    return run_refine_stream(spark, folder, root, glob=files)
 
 
 # --------------------------------------------------------------------------- failures
