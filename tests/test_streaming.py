@@ -133,6 +133,7 @@ def folder_lake(spark, small_dir):
     migrate_trip_table,
     stream_quality_assertions,
     jobs.stream_refine_trips,
+    jobs.windowed_failure_alerts,
 ])
 def test_a_table_may_be_a_folder_of_files(spark, small_dir, folder_lake, job):
     rows = lambda folder: sorted(map(repr, job(spark, folder).collect()))

@@ -170,6 +170,6 @@ def windowed_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per minute window from the metric stream; alert on any."""
     configure(spark)
     root = progress_folder(spark, data_dir, "failure-minutes", "metric_points")
-    ar.drain(spark, data_dir.rstrip("/"), f"{root}/checkpoint", lambda b, e: on_time_failures(spark, root, b, e),
-             glob="metric_points.parquet")
+    folder, files = table_files(spark, data_dir, "metric_points")
+    ar.drain(spark, folder, f"{root}/checkpoint", lambda b, e: on_time_failures(spark, root, b, e), glob=files)
     return count_windows(spark, root)
