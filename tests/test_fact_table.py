@@ -142,3 +142,12 @@ def test_refused_days_are_recovered(spark):
     assert spark.read.parquet(f"{root}/reload_quarantine").count() == 2
     before = facts(table.rows())
     assert daily_load.reload_refused(spark, folder, root).collect() == [report] and facts(table.rows()) == before
+
+
+def test_a_merge_result_is_written_by_date_without_a_further_shuffle(spark, tmp_path):
+    old = spark.createDataFrame([("a", date(2024, 3, 1), 1, 1), ("b", date(2024, 3, 2), 2, 1)], "k string, day date, amount int, n int")
+    new = old.replace(1, 5, ["amount"]).withColumn("n", F.lit(2))
+    merged = replay_upserts(new, ["day", "k"], "n", ["amount"], target=old.drop("n"), sort_by_keys=True)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning(day" in plan
+    assert sorted((r.k, r.amount) for r in merged.collect()) == [("a", 5), ("b", 2)]
