@@ -3,9 +3,11 @@
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from small_lake import trip, write_lake
 from tierlake.plans import analytics as an, dimension_loads, trips as tp, upkeep, warehouse as wh
+from tierlake.sources.files import managed_database
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +87,12 @@ def test_loads_and_date_ranges(spark, lake):
     assert dimension_loads.load_location_dimension(spark, lake).where("location_key > 0").count() == 3
     assert table(wh.quality_gated_load(spark, lake, 96.0), "batch_id", "loaded", "rows_loaded") == [
         ("20240106", True, 1), ("20240121", True, 2), ("20240207", False, 0)]
+
+
+def test_reclustering_writes_the_rows_once(spark, monkeypatch):
+    name = f"{managed_database(spark, 'once')}.t"
+    rows = spark.createDataFrame([(3, "2024-01-01"), (1, "2024-01-01"), (2, "2024-01-02")], "vendor_key int, trip_date string")
+    rows.write.partitionBy("trip_date").saveAsTable(name)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", lambda *a, **k: pytest.fail("wrote a copy"))
+    upkeep.recluster(spark, name, ["vendor_key"])
+    assert sorted(map(tuple, spark.table(name).collect())) == sorted(map(tuple, rows.collect()))

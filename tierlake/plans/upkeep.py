@@ -3,7 +3,6 @@ partitions, and reclustering the fact."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,13 +134,10 @@ def recluster(spark: SparkSession, table: str, columns: Sequence[str], *, partit
     unknown = [c for c in cols if c not in current.columns]
     if unknown:
         raise ValueError(f"unknown cluster columns {unknown}")
-    staged = f"{table}_staged_{uuid.uuid4().hex[:8]}"
+    configure(spark)  # with dynamic overwrite, old files stay until all new ones are written
     n = int(spark.conf.get("spark.sql.shuffle.partitions")) * files_per_partition
-    # a table can't be overwritten while it is read
-    current.write.format("parquet").partitionBy(partition_column).saveAsTable(staged)
-    (spark.table(staged).select(*current.columns).repartitionByRange(n, partition_column, *cols)
+    (current.repartitionByRange(n, partition_column, *cols)
      .sortWithinPartitions(partition_column, *cols).write.insertInto(table, overwrite=True))
-    spark.sql(f"DROP TABLE {staged}")
 
 
 def _day_totals(df: DataFrame) -> DataFrame:
