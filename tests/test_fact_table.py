@@ -151,3 +151,10 @@ def test_a_merge_result_is_written_by_date_without_a_further_shuffle(spark, tmp_
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "rangepartitioning(day" in plan
     assert sorted((r.k, r.amount) for r in merged.collect()) == [("a", 5), ("b", 2)]
+
+
+def test_loads_score_the_raw_rows_once(spark, monkeypatch):
+    folder, read, merge = write_lake(spark, first_days(), failed={"bad"}), [], FactTable.merge
+    monkeypatch.setattr(FactTable, "merge", lambda table, batches, *a, **k: read.extend(batches.inputFiles()) or merge(table, batches, *a, **k))
+    daily_load.run_daily_loads(spark, folder, run_folder(spark, "daily"))
+    assert read and not [f for f in read if "/landing/rows/" in f]

@@ -83,14 +83,14 @@ def run_daily_loads(spark: SparkSession, data_dir: str, root: str, threshold: fl
         return table
     new = run_folder(spark, "gate")
     rows = rows_landed_on(landed, pending)
-    wh.batch_silver(rows, manifests).write.parquet(new)
-    silver = spark.read.parquet(new)
+    wh.batch_silver(rows, manifests).write.parquet(f"{new}/silver")
+    silver = spark.read.parquet(f"{new}/silver")
     (wh.batch_scores(silver).withColumn("loaded", F.col("overall_score") >= threshold).coalesce(1).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(p.gate))
     passed = {r[0] for r in spark.read.parquet(p.gate).where(F.col("loaded") & F.col(BATCH).isin(list(pending))).select(BATCH).collect()}
     passing = {day: digest for day, digest in pending.items() if day in passed}
     if passing:
-        batches = wh.batch_fact_rows(silver.where(F.col(BATCH).isin(list(passing))), wh.master_dimensions(spark, data_dir), wh.batch_scores(rows))
+        batches = wh.batch_fact_rows(silver.where(F.col(BATCH).isin(list(passing))), wh.master_dimensions(spark, data_dir), wh.stored_scores(rows, new))
         table.merge(batches, passing)
         refresh_marts(table.rows(), root, table.touched_by(*passing))
     if len(passing) < len(pending):
@@ -178,7 +178,7 @@ def reload_refused(spark: SparkSession, data_dir: str, root: str, threshold: flo
         scores = spark.read.parquet(f"{new}/scores")
         passing = {r[0]: refused[r[0]] for r in scores.where("loaded").select(BATCH).collect()}  # one row a day
         if passing:
-            batches = wh.batch_fact_rows(clean.where(F.col(BATCH).isin(list(passing))), wh.master_dimensions(spark, data_dir), wh.batch_scores(landed))
+            batches = wh.batch_fact_rows(clean.where(F.col(BATCH).isin(list(passing))), wh.master_dimensions(spark, data_dir), wh.stored_scores(landed, new))
             table.merge(batches, passing)
             refresh_marts(table.rows(), root, table.touched_by(*passing))
         audit = spark.read.schema(f"rows_read bigint, rows_inserted bigint, rows_updated bigint, {BATCH} date").parquet(f"{root}/audit")
