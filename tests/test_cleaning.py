@@ -22,6 +22,15 @@ def test_drop_null_keys_keeps_non_null(spark):
     assert drop_null_keys(df, ["id"]).count() == 1
 
 
+def test_keep_latest_sorts_wide_rows_only_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(2, 1, "a"), (1, 5, None), (1, 5, "b"), (None, 1, "x"), (None, 2, "y"), (3, 7, "p"), (3, 7, "p")], "k int, o int, v string")
+    latest = keep_latest(rows, ["k"], ["o"], sort_by_keys=True)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning(k" in plan
+    assert "Sort" not in plan[plan.index("Exchange"):]
+    assert [tuple(r) for r in latest.collect()] == [(None, 2, "y"), (1, 5, "b"), (2, 1, "a"), (3, 7, "p")]
+
+
 def test_keep_latest_matches_brute_force(spark):
     rows = [(1, None, "a"), (1, 5, None), (1, 5, "b"), (2, None, None), (None, 1, "x"), (None, 2, "y"),
             (3, 7, "p"), (3, 7, "p"), (3, 2, "z")]

@@ -158,3 +158,23 @@ def test_loads_score_the_raw_rows_once(spark, monkeypatch):
     monkeypatch.setattr(FactTable, "merge", lambda table, batches, *a, **k: read.extend(batches.inputFiles()) or merge(table, batches, *a, **k))
     daily_load.run_daily_loads(spark, folder, run_folder(spark, "daily"))
     assert read and not [f for f in read if "/landing/rows/" in f]
+
+
+def test_a_backlog_is_merged_in_one_pass_without_moving_fact_rows_first(spark, monkeypatch):
+    folder, merged, merge = write_lake(spark, first_days() + last_day(), failed={"bad"}), [], FactTable.merge
+
+    def watched(table, batches, digests, **options):
+        merged.append((sorted(digests), batches._jdf.queryExecution().executedPlan().toString()))
+        return merge(table, batches, digests, **options)
+
+    monkeypatch.setattr(FactTable, "merge", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more riders than can be broadcast
+    try:
+        fact = wh.merge_trip_fact(spark, folder)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    [(days, plan)] = merged
+    assert days == DAYS and "hashpartitioning(customer_id" not in plan
+    assert facts(fact) == facts(replayed(spark, folder))
+    assert all(f.endswith(".zstd.parquet") for f in fact.inputFiles())

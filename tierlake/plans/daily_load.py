@@ -83,14 +83,14 @@ def run_daily_loads(spark: SparkSession, data_dir: str, root: str, threshold: fl
         return table
     new = run_folder(spark, "gate")
     rows = rows_landed_on(landed, pending)
-    wh.batch_silver(rows, manifests).write.parquet(f"{new}/silver")
-    silver = spark.read.parquet(f"{new}/silver")
-    (wh.batch_scores(silver).withColumn("loaded", F.col("overall_score") >= threshold).coalesce(1).write.mode("overwrite")
+    d = wh.master_dimensions(spark, data_dir)
+    silver = wh.stored_batches(rows, manifests, d, f"{new}/silver")
+    (wh.batch_scores(silver.drop("customer_key")).withColumn("loaded", F.col("overall_score") >= threshold).coalesce(1).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(p.gate))
     passed = {r[0] for r in spark.read.parquet(p.gate).where(F.col("loaded") & F.col(BATCH).isin(list(pending))).select(BATCH).collect()}
     passing = {day: digest for day, digest in pending.items() if day in passed}
     if passing:
-        batches = wh.batch_fact_rows(silver.where(F.col(BATCH).isin(list(passing))), wh.master_dimensions(spark, data_dir), wh.stored_scores(rows, new))
+        batches = wh.batch_fact_rows(silver.where(F.col(BATCH).isin(list(passing))), d, wh.stored_scores(rows, new))
         table.merge(batches, passing)
         refresh_marts(table.rows(), root, table.touched_by(*passing))
     if len(passing) < len(pending):
@@ -166,19 +166,20 @@ def reload_refused(spark: SparkSession, data_dir: str, root: str, threshold: flo
     if refused:
         landed = rows_landed_on(spark.read.parquet(f"{p.landing}/rows").select(*FEED_COLUMNS), refused)
         new = run_folder(spark, "reload")
-        q.tag_failures(wh.batch_silver(landed, read_table(spark, data_dir, "feed_manifests")), q.TRIP_RULES).write.parquet(f"{new}/tagged")
-        tagged, bad = spark.read.parquet(f"{new}/tagged"), F.size("_failed_rules") > 0
-        (tagged.where(bad).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(p.reload_quarantine))
+        d = wh.master_dimensions(spark, data_dir)
+        silver = wh.stored_batches(landed, read_table(spark, data_dir, "feed_manifests"), d, f"{new}/silver")
+        tagged, bad = q.tag_failures(silver, q.TRIP_RULES), F.size("_failed_rules") > 0
+        (tagged.where(bad).drop("customer_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(p.reload_quarantine))
         clean = tagged.where(~bad).drop("_failed_rules", "_error_codes")
         counts = tagged.groupBy(BATCH).agg(F.count("*").alias("batch_rows"), F.count_if(bad).alias("quarantined_rows"))
         before = spark.read.parquet(p.gate).select(BATCH, F.col("overall_score").alias("score_before"))
         score = F.coalesce("overall_score", F.lit(100.0))
-        (counts.join(before, BATCH).join(wh.batch_scores(clean), BATCH, "left")
+        (counts.join(before, BATCH).join(wh.batch_scores(clean.drop("customer_key")), BATCH, "left")
          .select("*", score.alias("score_after"), (score >= threshold).alias("loaded")).write.parquet(f"{new}/scores"))
         scores = spark.read.parquet(f"{new}/scores")
         passing = {r[0]: refused[r[0]] for r in scores.where("loaded").select(BATCH).collect()}  # one row a day
         if passing:
-            batches = wh.batch_fact_rows(clean.where(F.col(BATCH).isin(list(passing))), wh.master_dimensions(spark, data_dir), wh.stored_scores(landed, new))
+            batches = wh.batch_fact_rows(clean.where(F.col(BATCH).isin(list(passing))), d, wh.stored_scores(landed, new))
             table.merge(batches, passing)
             refresh_marts(table.rows(), root, table.touched_by(*passing))
         audit = spark.read.schema(f"rows_read bigint, rows_inserted bigint, rows_updated bigint, {BATCH} date").parquet(f"{root}/audit")
