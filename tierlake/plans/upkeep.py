@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.plans.fact_table import CODEC
 from tierlake.plans.trips import silver_table
 from tierlake.plans.warehouse import FACT_COLUMNS, open_warehouse
 from tierlake.session import configure, run_folder
@@ -88,7 +89,7 @@ def stored_fact_table(spark: SparkSession, data_dir: str) -> str:
     ``trip_date``; returns the qualified table name."""
     wh = open_warehouse(spark, data_dir)
     table = f"{managed_database(spark, 'star')}.fact_taxi_trips"
-    wh.fact(spark).write.format("parquet").partitionBy("trip_date").saveAsTable(table)
+    wh.fact(spark).write.format("parquet").option("compression", CODEC).partitionBy("trip_date").saveAsTable(table)
     return table
 
 
