@@ -17,6 +17,14 @@ def test_exact_timestamp_accepts_only_the_feed_layout(spark):
     assert all(v is None for i, v in enumerate(got) if i not in (0, 8))
 
 
+def test_exact_timestamp_reads_no_format(spark):
+    df = spark.createDataFrame([("2024-02-29 23:59:59",), ("2024-02-29 23:59:59\n",), ("2024-02-30 00:00:00",), ("2024-01-01 24:00:00",)], "t string")
+    times = df.select(exact_timestamp("t").alias("t"))
+    # a format would be interpreted anew for each row
+    assert "gettimestamp" not in times._jdf.queryExecution().optimizedPlan().toString()
+    assert [str(r.t) for r in times.select(F.col("t").cast("string").alias("t")).collect()] == ["2024-02-29 23:59:59", "None", "None", "None"]
+
+
 def test_drop_null_keys_keeps_non_null(spark):
     df = spark.createDataFrame([("1", "x"), (None, "y")], "id string, timestamp string")
     assert drop_null_keys(df, ["id"]).count() == 1

@@ -147,6 +147,16 @@ def test_score_takes_the_rounded_duplicate_percentage(spark):
     assert (score.completeness, score.uniqueness, score.validity, score.overall_score, score.grade) == (100.0, 92.86, 100.0, 98.22, "A")
 
 
+def test_score_reads_the_rows_once_for_all_counts(spark, tmp_path):
+    rows = [(1, 1, None), (1, 1, None), (1, 9, 2.0), (1, 2, 3.0), (2, 1, 2.0), (None, 1, 2.0)]
+    spark.createDataFrame(rows, "day int, VendorID int, total_amount double").write.parquet(str(tmp_path / "rows"))
+    score = q.quality_score(spark.read.parquet(str(tmp_path / "rows")), [q.Rule("VendorID", "allowed_values", allowed=(1, 2))], group_by=["day"])
+    # counts of NULLs and failures together, and equal rows
+    assert score._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    found = {r.day: (r.completeness, r.uniqueness, r.validity, r.overall_score) for r in score.collect()}
+    assert found == {1: (75.0, 75.0, 0.0, 45.0), 2: (100.0, 100.0, 100.0, 100.0)}
+
+
 def test_equal_rows_are_found_whatever_their_types(spark):
     """NULLs count by their column, both zeros are equal, and so are NaNs."""
     rows = [("a", None, 0.0, {"k": 1, "l": 2}), (None, "a", 0.0, {"k": 1}), ("a", None, -0.0, {"l": 2, "k": 1}),
