@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions import exact_timestamp
 from tierlake.operators.cleaning import drop_null_keys, keep_latest
+from tierlake.operators.dealing import deal_out, sizes_of
 from tierlake.plans import trips
 
 
@@ -100,3 +101,21 @@ def test_failed_manifests_are_not_read(spark, odd_dir):
     ok_uris = {r[0] for r in manifests.filter(trips.succeeded(F.col("status"))).select("payload_uri").collect()}
     assert {r[0] for r in read.select("source_file").distinct().collect()} <= ok_uris
     assert read.count() == feed.filter(F.col("source_file").isin(list(ok_uris))).count()
+
+
+def test_rows_dealt_out_by_size_are_read_once(spark):
+    rows = spark.range(90_000).selectExpr("cast(if(id < 80000, 1, id % 3) as int) as day", "cast(id % 40000 as int) as k", "id as o")
+    sizes = sizes_of(rows, "day")
+    latest = keep_latest(rows, ["day", "k"], ["o"], sizes=sizes)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and plan.count("Exchange") == 2  # the other one broadcasts the sizes
+    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, keep_latest(rows, ["day", "k"], ["o"]).collect()))
+    parts = deal_out(rows, ["day", "k"], sizes).groupBy("_part").agg(F.count("*").alias("n"), F.min("day").alias("first")).orderBy("_part").collect()
+    assert len(parts) == 4 and max(p.n for p in parts) < 30_000  # a large day is shared out
+    assert [p.first for p in parts] == sorted(p.first for p in parts)
+
+
+def test_rows_of_unknown_size_are_kept(spark):
+    rows = spark.createDataFrame([(None, 1, 1), (None, 1, 2), (5, 1, 1), (6, 1, 1)], "day int, k int, o int")
+    for sizes in ({}, {None: 2, 5: 1}):
+        assert {tuple(r) for r in keep_latest(rows, ["day", "k"], ["o"], sizes=sizes).collect()} == {(None, 1, 2), (5, 1, 1), (6, 1, 1)}
